@@ -39,6 +39,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_and_path(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
+
+
 def unrepresentable(*cols: str) -> Column:
     """True when a field is NULL or holds a tab, CR or LF: such a row cannot
     be written as one unquoted tab-separated line."""
