@@ -157,15 +157,6 @@ def minhash_of(codes: Column | str, family: HashFamily) -> Column:
     return signature(_col(codes))
 
 
-def minhash_aggregates(code: Column | str, family: HashFamily) -> list[Column]:
-    """One ``min`` aggregate per function over a long-form code column, for
-    sets spread over many rows (reduced map-side by partial aggregation)."""
-    x = _col(code)
-    return [
-        F.min(affine_hash(x, a, b, m)).alias(f"_h{i}") for i, (a, b, m) in enumerate(zip(family.a, family.b, family.m))
-    ]
-
-
 # Ship this module's code with the tasks that run the signature kernel, so
 # executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

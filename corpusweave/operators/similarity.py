@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpusweave.functions.hashing import HashFamily, affine_hash, minhash_aggregates
+from corpusweave.functions.hashing import HashFamily, affine_hash
 
 # Elements holding more than this share of all (set, element) rows are hot.
 HOT_SHARE = 1e-4
@@ -149,12 +149,17 @@ def minhash_signatures(elements: DataFrame, family: HashFamily, key: str = "set_
     """``key, signature``: position i is the least ``(a_i * x + b_i) mod m_i``
     over the set's codes ``x``.
 
-    One ``min`` aggregate per function keeps the computation in the JVM with
-    fixed-width buffers, and partial aggregation reduces each set map-side,
-    however large it is.
+    Each row is paired with every function (a literal array, no join) and
+    reduced by ``min`` per ``(key, hash_id)``; partial aggregation does most
+    of that map-side, however large a set is. The last step gathers one
+    value per function, so a signature row is bounded by the family size.
     """
-    agg = elements.groupBy(key).agg(*minhash_aggregates(code, family))
-    return agg.select(key, F.array(*[F.col(f"_h{i}") for i in range(len(family))]).alias("signature"))
+    per_function = elements.select(key, code, F.posexplode(family.as_array()).alias("i", "p")).select(
+        key, "i", affine_hash(F.col(code), F.col("p.a"), F.col("p.b"), F.col("p.m")).alias("h")
+    )
+    mins = per_function.groupBy(key, "i").agg(F.min("h").alias("h"))
+    gathered = mins.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("i", "h"))).alias("s"))
+    return gathered.select(key, F.col("s.h").alias("signature"))
 
 
 def signature_agreement(sig_a: Column | str, sig_b: Column | str) -> Column:
