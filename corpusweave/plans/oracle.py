@@ -68,7 +68,35 @@ WITH lines AS (
 SELECT term, count(*)::BIGINT AS n FROM (SELECT unnest(w) AS term FROM toks) GROUP BY term
 """
 
+DOC_LINE_REJECTS_SQL = r"""
+WITH lines AS (
+  SELECT DISTINCT ON (file, line_no) file, line_no, line FROM doc_lines
+), cleaned AS (
+  SELECT file, line_no, line,
+         string_split(regexp_replace(regexp_replace(line, '\r$', ''), '\t+$', ''), chr(9)) AS f
+  FROM lines
+)
+SELECT file, line_no, line,
+       CASE WHEN line IS NULL THEN 'null'
+            WHEN len(f) < 2 THEN 'no_text_field'
+            ELSE 'bad_id' END AS reason
+FROM cleaned
+WHERE line IS NULL OR len(f) < 2 OR NOT regexp_full_match(f[1], '[+-]?[0-9]+')
+   OR TRY_CAST(f[1] AS BIGINT) IS NULL
+"""
+
+SET_SIZES_SQL = """
+SELECT set_id,
+       count(*)::BIGINT AS n_rows,
+       count(*) FILTER (WHERE element IS NULL)::BIGINT AS n_null,
+       count(DISTINCT element)::BIGINT AS n_elements,
+       count(DISTINCT element) FILTER (WHERE element BETWEEN 0 AND 999)::BIGINT AS n_popular
+FROM set_members GROUP BY set_id
+"""
+
 ORACLE_SQL = {
+    "doc_line_rejects": DOC_LINE_REJECTS_SQL,
+    "set_sizes": SET_SIZES_SQL,
     "scan_documents_tsv": SCAN_DOCUMENTS_SQL,
     "document_frequency": DOCUMENT_FREQUENCY_SQL,
     "term_frequency_job": TERM_FREQUENCY_SQL,

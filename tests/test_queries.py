@@ -7,12 +7,12 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from corpusweave.plans import documents, oracle, scores, words
+from corpusweave.plans import documents, oracle, scores, sets, words
 from corpusweave.plans import jobs
 from corpusweave.sinks.publish import publish, read_quarantine
 from corpusweave.sources import lines as src
 
-TABLES = ["doc_lines", "text_lines", "tf_lines", "idf_lines"]
+TABLES = ["doc_lines", "text_lines", "tf_lines", "idf_lines", "set_members"]
 
 
 @pytest.fixture(scope="module")
@@ -38,6 +38,8 @@ def _duck_rows(con, sql, cols):
         (documents.document_frequency, ["term", "df"]),
         (documents.term_frequency, ["term", "doc_id", "file", "line_no", "tf"]),
         (words.word_count, ["term", "n"]),
+        (documents.doc_line_rejects, ["file", "line_no", "line", "reason"]),
+        (sets.set_sizes, ["set_id", "n_rows", "n_null", "n_elements", "n_popular"]),
     ],
 )
 def test_matches_reference_sql(spark, duck, small_tables, query, cols):
@@ -46,6 +48,8 @@ def test_matches_reference_sql(spark, duck, small_tables, query, cols):
         documents.document_frequency: "document_frequency",
         documents.term_frequency: "term_frequency_job",
         words.word_count: "word_count_job",
+        documents.doc_line_rejects: "doc_line_rejects",
+        sets.set_sizes: "set_sizes",
     }[query]
     assert _rows(query(spark, small_tables), cols) == _duck_rows(duck, oracle.ORACLE_SQL[name], cols)
 
