@@ -94,7 +94,39 @@ SELECT set_id,
 FROM set_members GROUP BY set_id
 """
 
+TOP_WORDS_SQL = (
+    "SELECT row_number() OVER (ORDER BY n DESC, term)::BIGINT AS rank, term, n FROM ("
+    + WORD_COUNT_SQL
+    + ") ORDER BY n DESC, term LIMIT 20"
+)
+
+REPEATED_LOADS_SQL = """
+SELECT * FROM (
+  SELECT 'doc_lines' AS table_name, file, line_no, count(*)::BIGINT AS n_rows,
+         count(DISTINCT (file, line_no, line, landed_at))::BIGINT AS n_versions
+  FROM doc_lines GROUP BY file, line_no
+  UNION ALL
+  SELECT 'text_lines', file, line_no, count(*)::BIGINT, count(DISTINCT (file, line_no, value))::BIGINT
+  FROM text_lines GROUP BY file, line_no
+  UNION ALL
+  SELECT 'tf_lines', file, line_no, count(*)::BIGINT, count(DISTINCT (file, line_no, line))::BIGINT
+  FROM tf_lines GROUP BY file, line_no
+  UNION ALL
+  SELECT 'idf_lines', file, line_no, count(*)::BIGINT, count(DISTINCT (file, line_no, line))::BIGINT
+  FROM idf_lines GROUP BY file, line_no
+) WHERE n_rows > 1
+"""
+
+MATRIX_TO_SETS_SQL = """
+SELECT DISTINCT set_id, element FROM (
+  UNPIVOT (SELECT DISTINCT * FROM char_matrix) ON s1, s2, s3, s4, s5, s6, s7, s8 INTO NAME set_id VALUE v
+) WHERE v = 1
+"""
+
 ORACLE_SQL = {
+    "top_words": TOP_WORDS_SQL,
+    "repeated_loads": REPEATED_LOADS_SQL,
+    "matrix_to_sets": MATRIX_TO_SETS_SQL,
     "doc_line_rejects": DOC_LINE_REJECTS_SQL,
     "set_sizes": SET_SIZES_SQL,
     "scan_documents_tsv": SCAN_DOCUMENTS_SQL,

@@ -7,12 +7,12 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from corpusweave.plans import documents, oracle, scores, sets, words
+from corpusweave.plans import audits, documents, oracle, scores, sets, words
 from corpusweave.plans import jobs
 from corpusweave.sinks.publish import publish, read_quarantine
 from corpusweave.sources import lines as src
 
-TABLES = ["doc_lines", "text_lines", "tf_lines", "idf_lines", "set_members"]
+TABLES = ["doc_lines", "text_lines", "tf_lines", "idf_lines", "set_members", "char_matrix"]
 
 
 @pytest.fixture(scope="module")
@@ -40,6 +40,9 @@ def _duck_rows(con, sql, cols):
         (words.word_count, ["term", "n"]),
         (documents.doc_line_rejects, ["file", "line_no", "line", "reason"]),
         (sets.set_sizes, ["set_id", "n_rows", "n_null", "n_elements", "n_popular"]),
+        (words.top_words, ["rank", "term", "n"]),
+        (audits.repeated_loads, ["table_name", "file", "line_no", "n_rows", "n_versions"]),
+        (sets.matrix_to_sets, ["set_id", "element"]),
     ],
 )
 def test_matches_reference_sql(spark, duck, small_tables, query, cols):
@@ -50,6 +53,9 @@ def test_matches_reference_sql(spark, duck, small_tables, query, cols):
         words.word_count: "word_count_job",
         documents.doc_line_rejects: "doc_line_rejects",
         sets.set_sizes: "set_sizes",
+        words.top_words: "top_words",
+        audits.repeated_loads: "repeated_loads",
+        sets.matrix_to_sets: "matrix_to_sets",
     }[query]
     assert _rows(query(spark, small_tables), cols) == _duck_rows(duck, oracle.ORACLE_SQL[name], cols)
 
