@@ -123,7 +123,25 @@ SELECT DISTINCT set_id, element FROM (
 ) WHERE v = 1
 """
 
+LSH_CONFIG_REJECTS_SQL = """
+SELECT config_id, r, b,
+       CASE WHEN r IS NULL OR b IS NULL THEN 'null'
+            WHEN r < 1 OR b < 1 THEN 'not_positive'
+            ELSE 'too_many_functions' END AS reason
+FROM lsh_configs
+WHERE r IS NULL OR b IS NULL OR r < 1 OR b < 1 OR r * b > (SELECT count(*) FROM hash_family)
+"""
+
+MATRIX_BAD_CELLS_SQL = """
+SELECT element, set_id, v::INTEGER AS value
+FROM (SELECT DISTINCT * FROM char_matrix)
+UNPIVOT INCLUDE NULLS (v FOR set_id IN (s1, s2, s3, s4, s5, s6, s7, s8))
+WHERE v IS NULL OR v NOT IN (0, 1)
+"""
+
 ORACLE_SQL = {
+    "lsh_config_rejects": LSH_CONFIG_REJECTS_SQL,
+    "matrix_bad_cells": MATRIX_BAD_CELLS_SQL,
     "top_words": TOP_WORDS_SQL,
     "repeated_loads": REPEATED_LOADS_SQL,
     "matrix_to_sets": MATRIX_TO_SETS_SQL,

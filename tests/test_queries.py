@@ -12,7 +12,8 @@ from corpusweave.plans import jobs
 from corpusweave.sinks.publish import publish, read_quarantine
 from corpusweave.sources import lines as src
 
-TABLES = ["doc_lines", "text_lines", "tf_lines", "idf_lines", "set_members", "char_matrix"]
+TABLES = ["doc_lines", "text_lines", "tf_lines", "idf_lines", "set_members", "char_matrix", "lsh_configs",
+          "hash_family"]
 
 
 @pytest.fixture(scope="module")
@@ -43,6 +44,8 @@ def _duck_rows(con, sql, cols):
         (words.top_words, ["rank", "term", "n"]),
         (audits.repeated_loads, ["table_name", "file", "line_no", "n_rows", "n_versions"]),
         (sets.matrix_to_sets, ["set_id", "element"]),
+        (sets.lsh_config_rejects, ["config_id", "r", "b", "reason"]),
+        (sets.matrix_bad_cells, ["element", "set_id", "value"]),
     ],
 )
 def test_matches_reference_sql(spark, duck, small_tables, query, cols):
@@ -56,6 +59,8 @@ def test_matches_reference_sql(spark, duck, small_tables, query, cols):
         words.top_words: "top_words",
         audits.repeated_loads: "repeated_loads",
         sets.matrix_to_sets: "matrix_to_sets",
+        sets.lsh_config_rejects: "lsh_config_rejects",
+        sets.matrix_bad_cells: "matrix_bad_cells",
     }[query]
     assert _rows(query(spark, small_tables), cols) == _duck_rows(duck, oracle.ORACLE_SQL[name], cols)
 
