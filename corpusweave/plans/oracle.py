@@ -139,7 +139,43 @@ UNPIVOT INCLUDE NULLS (v FOR set_id IN (s1, s2, s3, s4, s5, s6, s7, s8))
 WHERE v IS NULL OR v NOT IN (0, 1)
 """
 
+# A decimal number with optional sign, fraction, exponent and surrounding spaces.
+_NUMBER = r"' *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *'"
+
+SCAN_TF_SCORES_SQL = (
+    r"""
+WITH lines AS (
+  SELECT DISTINCT ON (file, line_no) file, line_no, line FROM tf_lines
+), f AS (
+  SELECT file, line_no,
+         string_split(regexp_replace(regexp_replace(line, '\r$', ''), '\t+$', ''), chr(9)) AS f
+  FROM lines
+)
+SELECT file, line_no, f[1] AS term, TRY_CAST(f[2] AS BIGINT) AS doc_id, TRY_CAST(trim(f[3]) AS DOUBLE) AS tf
+FROM f
+WHERE len(f) >= 3 AND regexp_full_match(f[2], '[+-]?[0-9]+') AND TRY_CAST(f[2] AS BIGINT) IS NOT NULL
+  AND regexp_full_match(f[3], """
+    + _NUMBER
+    + ")"
+)
+
+SCAN_IDF_SCORES_SQL = (
+    r"""
+WITH f AS (
+  SELECT file, line_no,
+         string_split(regexp_replace(regexp_replace(line, '\r$', ''), '\t+$', ''), chr(9)) AS f
+  FROM idf_lines
+)
+SELECT file, line_no, f[1] AS term, TRY_CAST(trim(f[2]) AS DOUBLE) AS idf
+FROM f
+WHERE len(f) >= 2 AND regexp_full_match(f[2], """
+    + _NUMBER
+    + ")"
+)
+
 ORACLE_SQL = {
+    "scan_tf_scores": SCAN_TF_SCORES_SQL,
+    "scan_idf_scores": SCAN_IDF_SCORES_SQL,
     "lsh_config_rejects": LSH_CONFIG_REJECTS_SQL,
     "matrix_bad_cells": MATRIX_BAD_CELLS_SQL,
     "top_words": TOP_WORDS_SQL,

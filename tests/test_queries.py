@@ -46,6 +46,8 @@ def _duck_rows(con, sql, cols):
         (sets.matrix_to_sets, ["set_id", "element"]),
         (sets.lsh_config_rejects, ["config_id", "r", "b", "reason"]),
         (sets.matrix_bad_cells, ["element", "set_id", "value"]),
+        (scores.scan_tf_scores, ["file", "line_no", "term", "doc_id", "tf"]),
+        (scores.scan_idf_scores, ["file", "line_no", "term", "idf"]),
     ],
 )
 def test_matches_reference_sql(spark, duck, small_tables, query, cols):
@@ -61,6 +63,8 @@ def test_matches_reference_sql(spark, duck, small_tables, query, cols):
         sets.matrix_to_sets: "matrix_to_sets",
         sets.lsh_config_rejects: "lsh_config_rejects",
         sets.matrix_bad_cells: "matrix_bad_cells",
+        scores.scan_tf_scores: "scan_tf_scores",
+        scores.scan_idf_scores: "scan_idf_scores",
     }[query]
     assert _rows(query(spark, small_tables), cols) == _duck_rows(duck, oracle.ORACLE_SQL[name], cols)
 
