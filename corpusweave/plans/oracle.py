@@ -173,7 +173,33 @@ WHERE len(f) >= 2 AND regexp_full_match(f[2], """
     + ")"
 )
 
+TOP_DOCS_PER_TERM_SQL = (
+    "SELECT term, rank, doc_id, file, line_no, tf FROM ("
+    "SELECT *, row_number() OVER (PARTITION BY term ORDER BY tf DESC, doc_id, file, line_no)::BIGINT AS rank FROM ("
+    + SCAN_TF_SCORES_SQL
+    + ")) WHERE rank <= 10"
+)
+
+TFIDF_JOIN_SQL = (
+    "SELECT t.file, t.line_no, t.term, t.doc_id, t.tf, coalesce(i.idf, 0.0) AS idf,"
+    " t.tf * coalesce(i.idf, 0.0) AS tfidf FROM ("
+    + SCAN_TF_SCORES_SQL
+    + ") t LEFT JOIN (SELECT term, max(idf) AS idf FROM ("
+    + SCAN_IDF_SCORES_SQL
+    + ") GROUP BY term) i ON t.term = i.term"
+)
+
+IDF_CONFLICTS_SQL = (
+    "SELECT term, count(*)::BIGINT AS n_lines, count(DISTINCT idf)::BIGINT AS n_values, min(idf) AS min_idf,"
+    " max(idf) AS max_idf, max(idf) AS used_idf FROM ("
+    + SCAN_IDF_SCORES_SQL
+    + ") GROUP BY term HAVING count(*) >= 2"
+)
+
 ORACLE_SQL = {
+    "top_docs_per_term": TOP_DOCS_PER_TERM_SQL,
+    "tfidf_join": TFIDF_JOIN_SQL,
+    "idf_conflicts": IDF_CONFLICTS_SQL,
     "scan_tf_scores": SCAN_TF_SCORES_SQL,
     "scan_idf_scores": SCAN_IDF_SCORES_SQL,
     "lsh_config_rejects": LSH_CONFIG_REJECTS_SQL,

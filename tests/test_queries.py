@@ -48,6 +48,9 @@ def _duck_rows(con, sql, cols):
         (sets.matrix_bad_cells, ["element", "set_id", "value"]),
         (scores.scan_tf_scores, ["file", "line_no", "term", "doc_id", "tf"]),
         (scores.scan_idf_scores, ["file", "line_no", "term", "idf"]),
+        (scores.top_docs_per_term, ["term", "rank", "doc_id", "file", "line_no", "tf"]),
+        (scores.tfidf_join, ["file", "line_no", "term", "doc_id", "tf", "idf", "tfidf"]),
+        (scores.idf_conflicts, ["term", "n_lines", "n_values", "min_idf", "max_idf", "used_idf"]),
     ],
 )
 def test_matches_reference_sql(spark, duck, small_tables, query, cols):
@@ -65,6 +68,9 @@ def test_matches_reference_sql(spark, duck, small_tables, query, cols):
         sets.matrix_bad_cells: "matrix_bad_cells",
         scores.scan_tf_scores: "scan_tf_scores",
         scores.scan_idf_scores: "scan_idf_scores",
+        scores.top_docs_per_term: "top_docs_per_term",
+        scores.tfidf_join: "tfidf_join",
+        scores.idf_conflicts: "idf_conflicts",
     }[query]
     assert _rows(query(spark, small_tables), cols) == _duck_rows(duck, oracle.ORACLE_SQL[name], cols)
 
