@@ -196,7 +196,32 @@ IDF_CONFLICTS_SQL = (
     + ") GROUP BY term HAVING count(*) >= 2"
 )
 
+TF_TERMS_WITHOUT_IDF_SQL = (
+    "SELECT term, count(*)::BIGINT AS n_tf_lines, count(DISTINCT doc_id)::BIGINT AS n_docs FROM ("
+    + SCAN_TF_SCORES_SQL
+    + ") t WHERE NOT EXISTS (SELECT 1 FROM ("
+    + SCAN_IDF_SCORES_SQL
+    + ") i WHERE i.term = t.term) GROUP BY term"
+)
+
+TF_OUT_OF_RANGE_SQL = (
+    "SELECT file, line_no, term, doc_id, tf FROM ("
+    + SCAN_TF_SCORES_SQL
+    + ") WHERE tf <= 0.5 OR tf > 1.0 OR NOT isfinite(tf)"
+)
+
+UNION_SCORES_SQL = (
+    "SELECT term, 'TF' AS kind, doc_id, tf AS score, file, line_no FROM ("
+    + SCAN_TF_SCORES_SQL
+    + ") UNION ALL SELECT term, 'IDF', NULL::BIGINT, idf, file, line_no FROM ("
+    + SCAN_IDF_SCORES_SQL
+    + ")"
+)
+
 ORACLE_SQL = {
+    "tf_terms_without_idf": TF_TERMS_WITHOUT_IDF_SQL,
+    "tf_out_of_range": TF_OUT_OF_RANGE_SQL,
+    "union_scores": UNION_SCORES_SQL,
     "top_docs_per_term": TOP_DOCS_PER_TERM_SQL,
     "tfidf_join": TFIDF_JOIN_SQL,
     "idf_conflicts": IDF_CONFLICTS_SQL,

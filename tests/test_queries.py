@@ -51,6 +51,8 @@ def _duck_rows(con, sql, cols):
         (scores.top_docs_per_term, ["term", "rank", "doc_id", "file", "line_no", "tf"]),
         (scores.tfidf_join, ["file", "line_no", "term", "doc_id", "tf", "idf", "tfidf"]),
         (scores.idf_conflicts, ["term", "n_lines", "n_values", "min_idf", "max_idf", "used_idf"]),
+        (scores.tf_terms_without_idf, ["term", "n_tf_lines", "n_docs"]),
+        (scores.tf_out_of_range, ["file", "line_no", "term", "doc_id", "tf"]),
     ],
 )
 def test_matches_reference_sql(spark, duck, small_tables, query, cols):
@@ -71,6 +73,8 @@ def test_matches_reference_sql(spark, duck, small_tables, query, cols):
         scores.top_docs_per_term: "top_docs_per_term",
         scores.tfidf_join: "tfidf_join",
         scores.idf_conflicts: "idf_conflicts",
+        scores.tf_terms_without_idf: "tf_terms_without_idf",
+        scores.tf_out_of_range: "tf_out_of_range",
     }[query]
     assert _rows(query(spark, small_tables), cols) == _duck_rows(duck, oracle.ORACLE_SQL[name], cols)
 
