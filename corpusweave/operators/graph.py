@@ -13,53 +13,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 100
-
+from corpusweave.session import saved
 
-def _directed(edges: DataFrame) -> DataFrame:
-    """Both directions of every edge, no self loops."""
-    fwd = edges.select(F.col("src").alias("u"), F.col("dst").alias("v"))
-    rev = edges.select(F.col("dst").alias("u"), F.col("src").alias("v"))
-    return fwd.unionByName(rev).where(F.col("u") != F.col("v")).distinct()
+MAX_ROUNDS = 100
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame) -> DataFrame:
     """Link every larger neighbour of u to the least member of u's closed
-    neighbourhood."""
-    both = _directed(edges)
-    low = both.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("m", "u"))
-    out = both.where(F.col("v") > F.col("u")).join(low, "u").select(F.col("v").alias("src"), F.col("m").alias("dst"))
-    return out.where(F.col("src") != F.col("dst")).distinct()
+    neighbourhood. ``links`` and the result hold each link once, as
+    ``src > dst``."""
+    both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    low = both.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("low"))
+    out = both.where(F.col("dst") > F.col("src")).join(low, "src").select(F.col("dst").alias("src"), F.col("low").alias("dst"))
+    return out.distinct()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame) -> DataFrame:
     """Link u and its smaller neighbours to the least of them."""
-    both = _directed(edges)
-    smaller = both.where(F.col("v") < F.col("u"))
-    low = smaller.groupBy("u").agg(F.min("v").alias("m"))
-    linked = smaller.join(low, "u").select(F.col("v").alias("src"), F.col("m").alias("dst"))
-    selves = low.select(F.col("u").alias("src"), F.col("m").alias("dst"))
-    return linked.unionByName(selves).where(F.col("src") != F.col("dst")).distinct()
+    low = links.groupBy("src").agg(F.min("dst").alias("low"))
+    moved = links.join(low, "src").where(F.col("dst") != F.col("low")).select(F.col("dst").alias("src"), F.col("low").alias("dst"))
+    return moved.unionByName(low.select("src", F.col("low").alias("dst"))).distinct()
 
 
 def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """``vertex, component`` for every vertex of ``edges`` (columns ``src``
-    and ``dst`` of one orderable type); ``component`` is the least vertex of
-    its component. Needs the session's checkpoint folder to be set."""
-    current = edges.select("src", "dst").where(F.col("src") != F.col("dst")).checkpoint()
+    """``vertex, component`` for every vertex that ``edges`` (columns ``src``
+    and ``dst`` of one orderable type) links to another one; ``component`` is
+    the least vertex of its component. ``edges`` is read once."""
+    larger, smaller = F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")
+    links = saved(edges.where(F.col("src") != F.col("dst")).select(larger, smaller).distinct())
+    digest = None
     for _ in range(max_rounds):
-        after = _small_star(_large_star(current)).checkpoint()
-        # Converged when every edge points at a star centre: the edge sets of
-        # two rounds agree.
-        changed = after.exceptAll(current).limit(1).count() + current.exceptAll(after).limit(1).count()
-        current = after
-        if changed == 0:
+        links = saved(_small_star(_large_star(links)))
+        # Both steps leave a set of stars as it is, so the links have settled
+        # once a round ends with the links it began with.
+        last, digest = digest, links.agg(F.count("*"), F.bit_xor(F.xxhash64("src", "dst"))).first()
+        if digest == last:
             break
     else:
         raise RuntimeError("connected components did not converge")
-    labels = current.select(F.col("src").alias("vertex"), F.col("dst").alias("component"))
-    vertices = edges.select(F.col("src").alias("vertex")).unionByName(edges.select(F.col("dst").alias("vertex")))
-    centres = vertices.distinct().join(labels, "vertex", "left_anti").select(
-        "vertex", F.col("vertex").alias("component")
-    )
-    return labels.unionByName(centres)
+    centres = links.select(F.col("dst").alias("vertex"), F.col("dst").alias("component")).distinct()
+    return links.select(F.col("src").alias("vertex"), F.col("dst").alias("component")).unionByName(centres)

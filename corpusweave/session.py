@@ -1,13 +1,12 @@
-"""Session helpers: a tuned local session for tests and tools, and the shared
-work folder that jobs write their run outputs and checkpoints into."""
+"""Session helpers: a tuned local session for tools, and the shared work
+folder that jobs write their run outputs and checkpoints into."""
 
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: str = "corpusweave") -> SparkSession:
@@ -33,25 +32,25 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: st
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``.
-
-    When the setting is missing on a local master, a fresh folder is made and
-    registered, which is only suitable for tests and single-machine runs. On a
-    cluster a missing setting is an error: a machine-local folder would not
-    survive the loss of an executor.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The folder for checkpoints and job runs, which all executors share.
+
+    That is the folder named by ``spark.checkpoint.dir`` or set on the Spark
+    context. Where there is none, it is ``_checkpoints`` in the warehouse,
+    which executors share as well."""
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if root:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(root)
-        return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
-    root = tempfile.mkdtemp(prefix="corpusweave-checkpoints-")
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
+    return root.rstrip("/")
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """``df`` computed now and kept in the shared checkpoint folder, so what
+    builds on it neither repeats the work nor depends on one executor."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
 
 
 def fresh_run_dir(spark: SparkSession, name: str) -> str:
