@@ -66,7 +66,8 @@ def exact_duplicates(
     Input columns named like a result column are replaced."""
     if keep not in ("smallest", "largest"):
         raise ValueError("keep must be 'smallest' or 'largest'")
-    ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = docs.sparkSession
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     norm, lead, place, rank, best_id, size = (_OWN + n for n in ("text", "lead", "range", "rank", "id", "size"))
 
     # Fixed width, and without control characters, which separate splitters.
@@ -80,9 +81,11 @@ def exact_duplicates(
         .withColumn(place, _range_of(F.concat(lead, _hash_text(id_col)), splitters, len(found)))
     )
 
-    at_cut = F.startswith(F.get(splitters, F.col(place) - 1), F.col(lead)) | F.startswith(F.get(splitters, F.col(place)), F.col(lead))
+    # A splitter cuts through a text if it begins like the text's own keys.
+    cut = spark.createDataFrame([(k,) for k in {s[:-16] for s in found}], f"{lead} string")
     across = (
-        placed.where(F.coalesce(at_cut, F.lit(False)))
+        docs.select(id_col, normalised(text_col).alias(norm), lead_key.alias(lead))
+        .join(F.broadcast(cut), lead)
         .groupBy(norm)
         .agg((F.min if keep == "smallest" else F.max)(id_col).alias(best_id), F.count("*").alias(size))
         .select(F.sha2(norm, 256).alias("text_sha256"), F.struct(best_id, size).alias(_OWN + "all"))
