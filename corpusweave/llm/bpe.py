@@ -26,7 +26,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Encodings kept by a Python worker, of chunks between spaces and of words.
-KEPT = 700_000
+KEPT = 300_000
+#: Characters of text whose words are looked at together.
+AT_ONCE = 1_000_000
 
 
 class TrieEncoder:
@@ -148,13 +150,23 @@ class TextEncoder:
         normal = self.library.normalizer.normalize_str(chunk) if self.library.normalizer else chunk
         return [w for w, _ in self.library.pre_tokenizer.pre_tokenize_str(normal)]
 
-    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit numbers."""
+        some, size = [], 0
+        for text in texts:
+            some.append(text or "")
+            size += len(some[-1])
+            if size >= AT_ONCE:
+                yield from self._encode(some)
+                some, size = [], 0
+        yield from self._encode(some)
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
         for kept in (self.chunks, self.words):
             if len(kept) > KEPT:
                 kept.clear()
         # Words never reach over a space or line break.
-        split = [(t or "").replace("\n", " ").split(" ") for t in texts]
+        split = [t.replace("\n", " ").split(" ") for t in texts]
         new = {c: self._split(c) for c in set().union(*split) - self.chunks.keys()}
         unseen = {w for words in new.values() for w in words if type(w) is str} - self.words.keys()
         self.words.update((w, np.array(ids, "<u4").tobytes()) for w, ids in self.trie.encode(unseen))
@@ -192,38 +204,37 @@ class TextDecoder:
         return self.decoder.decode(tokens) if self.decoder else " ".join(tokens)
 
 
-def _worker_encoder(file: str) -> TextEncoder:
-    """The encoder of this Python worker. Spark hands a worker one task after
-    another, and words seen in one need no work in the next."""
-    kept = sys.modules.setdefault("_corpusweave_encoders", ModuleType("_corpusweave_encoders")).__dict__
-    if file not in kept:
-        kept[file] = TextEncoder(file)
-    return kept[file]
+def _of_worker(kind: type, file: str):
+    """This Python worker's encoder or decoder. Spark hands a worker one task
+    after another, and words seen in one need no work in the next."""
+    kept = sys.modules.setdefault("_corpusweave_bpe", ModuleType("_corpusweave_bpe")).__dict__
+    key = kind.__name__, file
+    if key not in kept:
+        kept[key] = kind(file)
+    return kept[key]
 
 
-def encode_column(text: str, tokenizer_path: str) -> Column:
-    """Token ids of a text column as packed little-endian unsigned 32-bit
-    numbers. A null or empty text has none. The file is read here, once, and
-    goes to the tasks with the function."""
-    file = open(tokenizer_path, encoding="utf-8").read()
+def _read(tokenizer_path: str) -> str:
+    """A tokenizer file, read where the query is written and sent to the tasks."""
+    with open(tokenizer_path, encoding="utf-8") as file:
+        return file.read()
 
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = _worker_encoder(file)
-        for texts in batches:
-            yield pd.Series(encoder.encode(texts), dtype=object)
 
-    return encode(F.col(text))
+def encode_column(text: str, tokenizer_path: str) -> Column:
+    """Token ids of a text column as packed little-endian unsigned 32-bit
+    numbers. A null or empty text has none."""
+    file = _read(tokenizer_path)
+    encode = lambda texts: pd.Series([*_of_worker(TextEncoder, file).encode(texts)], dtype=object)
+    return F.pandas_udf(encode, "binary")(F.col(text))
 
 
-def decode_column(ids: str, tokenizer_path: str) -> Column:
-    """The text of a column of packed token ids; null for null."""
-    file = open(tokenizer_path, encoding="utf-8").read()
+def round_trip_column(text: str, tokenizer_path: str) -> Column:
+    """``ids`` like those of the encoding column, and ``decoded``, the text that
+    they decode to."""
+    file = _read(tokenizer_path)
 
-    @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        decoder = TextDecoder(file)
-        for rows in batches:
-            yield pd.Series([None if r is None else decoder.decode(r) for r in rows], dtype=object)
+    def encode_and_decode(texts: pd.Series) -> pd.DataFrame:
+        ids = [*_of_worker(TextEncoder, file).encode(texts)]
+        return pd.DataFrame({"ids": ids, "decoded": [*map(_of_worker(TextDecoder, file).decode, ids)]}, dtype=object)
 
-    return decode(F.col(ids))
+    return F.pandas_udf(encode_and_decode, "ids binary, decoded string")(F.col(text))

@@ -71,13 +71,12 @@ def preference_examples(turns: DataFrame) -> DataFrame:
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Token count and digests of every document's tokens and decoded text."""
-    path = tokenizer_file("word_bpe_49k.json")
-    docs = _table(spark, folder, "documents").select("doc_id", bpe.encode_column("text", path).alias("ids"))
-    return docs.select(
+    tokens = bpe.round_trip_column("text", tokenizer_file("word_bpe_49k.json"))
+    return _table(spark, folder, "documents").select("doc_id", tokens.alias("tokens")).select(
         "doc_id",
-        (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decode_column("ids", path), 256).alias("decoded_sha256"),
+        (F.octet_length("tokens.ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("tokens.ids", 256).alias("ids_sha256"),
+        F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
     )
 
 
