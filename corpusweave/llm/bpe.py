@@ -26,7 +26,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Encodings kept by a Python worker, of chunks between spaces and of words.
-KEPT = 300_000
+KEPT = 500_000
 #: Characters of text whose words are looked at together.
 AT_ONCE = 1_000_000
 
@@ -120,6 +120,29 @@ class TrieEncoder:
             before = word[:-1]
 
 
+def stretches(texts: Iterable[str | None]) -> Iterator[list[str]]:
+    """The texts in groups of bounded length, or one text each beyond that."""
+    some, size = [], 0
+    for text in texts:
+        some.append(text or "")
+        size += len(some[-1])
+        if size >= AT_ONCE:
+            yield some
+            some, size = [], 0
+    if some:
+        yield some
+
+
+def forget_rare(kept: dict[str, bytes], room: int) -> None:
+    """Makes room once there are too many entries: short words, which come back
+    most, stay up to half of the room."""
+    if len(kept) > room:
+        short = sorted(kept, key=len)[: room // 2]
+        left = {w: kept[w] for w in short}
+        kept.clear()
+        kept.update(left)
+
+
 class TextEncoder:
     """Encodes whole texts as the file's own library does, special tokens in a
     text included, without adding any."""
@@ -152,19 +175,12 @@ class TextEncoder:
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit numbers."""
-        some, size = [], 0
-        for text in texts:
-            some.append(text or "")
-            size += len(some[-1])
-            if size >= AT_ONCE:
-                yield from self._encode(some)
-                some, size = [], 0
-        yield from self._encode(some)
+        for some in stretches(texts):
+            yield from self._encode(some)
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        for kept in (self.chunks, self.words):
-            if len(kept) > KEPT:
-                kept.clear()
+        forget_rare(self.chunks, KEPT)
+        forget_rare(self.words, KEPT)
         # Words never reach over a space or line break.
         split = [t.replace("\n", " ").split(" ") for t in texts]
         new = {c: self._split(c) for c in set().union(*split) - self.chunks.keys()}
@@ -204,7 +220,7 @@ class TextDecoder:
         return self.decoder.decode(tokens) if self.decoder else " ".join(tokens)
 
 
-def _of_worker(kind: type, file: str):
+def of_worker(kind: type, file: str):
     """This Python worker's encoder or decoder. Spark hands a worker one task
     after another, and words seen in one need no work in the next."""
     kept = sys.modules.setdefault("_corpusweave_bpe", ModuleType("_corpusweave_bpe")).__dict__
@@ -214,7 +230,7 @@ def _of_worker(kind: type, file: str):
     return kept[key]
 
 
-def _read(tokenizer_path: str) -> str:
+def read_file(tokenizer_path: str) -> str:
     """A tokenizer file, read where the query is written and sent to the tasks."""
     with open(tokenizer_path, encoding="utf-8") as file:
         return file.read()
@@ -223,18 +239,18 @@ def _read(tokenizer_path: str) -> str:
 def encode_column(text: str, tokenizer_path: str) -> Column:
     """Token ids of a text column as packed little-endian unsigned 32-bit
     numbers. A null or empty text has none."""
-    file = _read(tokenizer_path)
-    encode = lambda texts: pd.Series([*_of_worker(TextEncoder, file).encode(texts)], dtype=object)
+    file = read_file(tokenizer_path)
+    encode = lambda texts: pd.Series([*of_worker(TextEncoder, file).encode(texts)], dtype=object)
     return F.pandas_udf(encode, "binary")(F.col(text))
 
 
 def round_trip_column(text: str, tokenizer_path: str) -> Column:
     """``ids`` like those of the encoding column, and ``decoded``, the text that
     they decode to."""
-    file = _read(tokenizer_path)
+    file = read_file(tokenizer_path)
 
     def encode_and_decode(texts: pd.Series) -> pd.DataFrame:
-        ids = [*_of_worker(TextEncoder, file).encode(texts)]
-        return pd.DataFrame({"ids": ids, "decoded": [*map(_of_worker(TextDecoder, file).decode, ids)]}, dtype=object)
+        ids = [*of_worker(TextEncoder, file).encode(texts)]
+        return pd.DataFrame({"ids": ids, "decoded": [*map(of_worker(TextDecoder, file).decode, ids)]}, dtype=object)
 
     return F.pandas_udf(encode_and_decode, "ids binary, decoded string")(F.col(text))

@@ -30,7 +30,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corpusweave.llm.bpe import forget_rare, of_worker, read_file, stretches
+
 BLOCK = 1024
+#: Encoded pieces kept by a Python worker.
+KEPT = 900_000
 #: The share of a block's values that fit its width without a patch.
 FITTING = 0.95
 _HEAD = "<4sIIQ"
@@ -179,31 +183,42 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
     return spread.mapInPandas(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
-def library_encoder(tokenizer_path: str) -> Callable[[], Callable[[list[str | None]], list[np.ndarray]]]:
-    """An encoder that calls the tokenizers library, once for each distinct
-    piece between spaces. The file is read here and goes to the tasks."""
-    file = open(tokenizer_path, encoding="utf-8").read()
+class LibraryEncoder:
+    """Calls the tokenizers library, once for each piece of text that it hasn't
+    seen. Pieces begin at spaces, line breaks, and full stops and commas behind a
+    word, where a byte-level splitter begins a new word as well; texts where it
+    would look further are encoded whole."""
 
-    def make() -> Callable[[list[str | None]], list[np.ndarray]]:
+    def __init__(self, file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        library, kept = Tokenizer.from_str(file), {}
-        # A byte-level splitter starts a piece at every single space; only where
-        # white space precedes a space that no word follows does it look on.
-        runs = re.compile(r"\s (?!\S)")
-
-        def packed(texts: list[str]) -> list[bytes]:
-            return [np.array(e.ids, "<u4").tobytes() for e in library.encode_batch(texts, add_special_tokens=False)]
-
-        def encode(texts: list[str | None]) -> list[np.ndarray]:
-            if len(kept) > 700_000:
-                kept.clear()
-            cut = [[t] if runs.search(t) else t.replace(" ", "\0 ").split("\0") if "\0" not in t else [t] for t in (x or "" for x in texts)]
-            new = list(set().union(*cut) - kept.keys())
-            kept.update(zip(new, packed(new)))
-            return [np.frombuffer(b"".join(map(kept.__getitem__, pieces)), "<u4") for pieces in cut]
-
-        return encode
-
-    return make
+        self.library = Tokenizer.from_str(file)
+        self.kept: dict[str, bytes] = {}
+        self.runs = re.compile(r"\s[ \n](?!\S)|[\W_][.,]|\0")
+
+    def _pieces(self, text: str) -> list[str]:
+        if self.runs.search(text):
+            return [text]
+        for start in " \n.,":
+            text = text.replace(start, "\0" + start)
+        return text.split("\0")
+
+    def _encode(self, texts: list[str]) -> Iterator[np.ndarray]:
+        forget_rare(self.kept, KEPT)
+        cut = [self._pieces(t) for t in texts]
+        new = list(set().union(*cut) - self.kept.keys())
+        for piece, found in zip(new, self.library.encode_batch_fast(new, add_special_tokens=False)):
+            self.kept[piece] = struct.pack(f"<{len(found)}I", *found.ids)
+        for pieces in cut:
+            yield np.frombuffer(b"".join(map(self.kept.__getitem__, pieces)), "<u4")
+
+    def __call__(self, texts: list[str | None]) -> list[np.ndarray]:
+        return [ids for some in stretches(texts) for ids in self._encode(some)]
+
+
+def library_encoder(tokenizer_path: str) -> Callable[[], LibraryEncoder]:
+    """What makes the encoder of a tokenizer file in a task. The file is read
+    here and goes to the tasks."""
+    file = read_file(tokenizer_path)
+    return lambda: of_worker(LibraryEncoder, file)
