@@ -70,14 +70,17 @@ def run_tfidf_index(
 
 
 def run_export_documents(spark: SparkSession, doc_lines_path: str, output_path: str) -> DataFrame:
-    """Valid lines rewritten as clean ``id<TAB>text`` lines."""
+    """Valid lines rewritten as clean ``id<TAB>text`` lines.
+
+    A line whose text is empty or ends in a carriage return gets a spare third
+    field, ``x``. Readers ignore it; without it they would reject the line or
+    drop the carriage return."""
     parsed = _parsed_documents(spark, doc_lines_path)
-    docs = src.valid(parsed).select(
-        "file", "line_no", F.concat(F.col("doc_id").cast("string"), F.lit("\t"), F.col("text")).alias("value"),
-        "doc_id", "text",
-    )
-    publish(spark, output_path, docs, ["doc_id", "text"], quarantine=src.rejects(parsed))
-    return read_table(spark, output_path).select("file", "line_no", "value")
+    spare = F.when((F.col("text") == "") | F.col("text").endswith("\r"), "\tx").otherwise("")
+    value = F.concat(F.col("doc_id").cast("string"), F.lit("\t"), F.col("text"), spare)
+    docs = src.valid(parsed).select("file", "line_no", value.alias("value"))
+    publish(spark, output_path, docs, ["value"], quarantine=src.rejects(parsed))
+    return read_table(spark, output_path)
 
 
 def run_doc_line_rejects(spark: SparkSession, doc_lines_path: str, output_path: str) -> DataFrame:

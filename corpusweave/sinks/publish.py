@@ -13,7 +13,6 @@ Layout of a published output folder::
     <output>/part-*        headerless, unquoted tab-separated lines
     <output>/_table/       the full result as Parquet
     <output>/_quarantine/  rejected input lines as Parquet (if any)
-    <output>/_unrepresentable/  result rows a tab-separated line cannot hold
 
 Text readers skip paths starting with ``_``, so reading ``<output>`` as text
 yields exactly the tab-separated lines.
@@ -23,6 +22,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,20 +44,14 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
 
 
-def unrepresentable(*cols: str) -> Column:
-    """True when a field is NULL or holds a tab, CR or LF: such a row cannot
-    be written as one unquoted tab-separated line."""
-    bad = None
-    for c in cols:
-        f = F.col(c).cast("string")
-        cond = f.isNull() | f.contains("\t") | f.contains("\n") | f.contains("\r")
-        bad = cond if bad is None else (bad | cond)
-    return bad
-
-
 def tsv_line(*cols: str) -> Column:
-    """Fields joined by tabs, with no quoting or escaping."""
-    return F.concat_ws("\t", *[F.col(c).cast("string") for c in cols])
+    """Fields joined by tabs, with no quoting or escaping. A line ends at a line
+    feed only, so tabs and carriage returns in a field are written as they are;
+    a NULL or a line feed fails the write, as no line could hold the row."""
+    fields = [F.col(c).cast("string") for c in cols]
+    broken = reduce(lambda a, b: a | b, [f.isNull() | f.contains("\n") for f in fields])
+    failure = F.raise_error(F.lit("a row with a NULL or a line feed can't be written as a line of text"))
+    return F.when(broken, failure.cast("string")).otherwise(F.concat_ws("\t", *fields))
 
 
 def publish(
@@ -92,11 +86,7 @@ def publish(
             rows = rows.repartition(shards, *key)
         if sort_within:
             rows = rows.sortWithinPartitions(*sort_within)
-        # Rows that no tab-separated line can hold stay in the table and are
-        # listed in _unrepresentable instead of corrupting the text output.
-        bad = unrepresentable(*tsv_columns)
-        rows.where(~bad).select(tsv_line(*tsv_columns).alias("value")).write.mode("append").text(staging)
-        written.where(bad).write.mode("errorifexists").parquet(f"{staging}/_unrepresentable")
+        rows.select(tsv_line(*tsv_columns).alias("value")).write.mode("append").text(staging)
 
     fs, src = _fs_and_path(spark, staging)
     _, dst = _fs_and_path(spark, output_path)

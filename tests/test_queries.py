@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpusweave.plans import audits, documents, oracle, scores, sets, words
+from corpusweave.sources import lines as src
 from corpusweave.plans import jobs
 from corpusweave.sinks.publish import publish, read_quarantine
 from corpusweave.sources import lines as src
@@ -126,16 +127,34 @@ def test_job_publishes_once_and_refuses_existing_output(spark, small_tables, tmp
         jobs.run_inverse_document_frequency(spark, os.path.join(small_tables, "doc_lines.parquet"), out)
 
 
-def test_exported_lines_read_back_as_the_same_documents(spark, small_tables, tmp_path):
-    out = str(tmp_path / "export")
-    jobs.run_export_documents(spark, os.path.join(small_tables, "doc_lines.parquet"), out)
-    back = spark.read.text(out).select(F.split("value", "\t", 2).alias("f")).select(
-        F.col("f")[0].cast("bigint").alias("doc_id"), F.col("f")[1].alias("text")
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_exported_lines_read_back_as_the_same_documents(spark, data_dir, tmp_path, scale):
+    folder, out = os.path.join(data_dir, scale), str(tmp_path / "export")
+    jobs.run_export_documents(spark, os.path.join(folder, "doc_lines.parquet"), out)
+    lines = spark.read.option("lineSep", "\n").text(out).select(
+        F.lit("export").alias("file"), F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line")
     )
-    unwritable = spark.read.parquet(os.path.join(out, "_unrepresentable")).select("doc_id", "text")
-    want = documents.scan_documents_tsv(spark, small_tables).select("doc_id", "text")
-    assert back.unionByName(unwritable).exceptAll(want).count() == 0
-    assert want.exceptAll(back.unionByName(unwritable)).count() == 0
+    parsed = src.parse_document_lines(lines)
+    assert src.rejects(parsed).count() == 0
+    back = src.valid(parsed).select("doc_id", "text")
+    want = documents.scan_documents_tsv(spark, folder).select("doc_id", "text")
+    assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
+
+
+def test_word_count_files_hold_every_term(spark, data_dir, tmp_path):
+    out = str(tmp_path / "words")
+    table = jobs.run_word_count(spark, os.path.join(data_dir, "sf0.01", "text_lines.parquet"), out)
+    lines = [r.value.rpartition("\t") for r in spark.read.option("lineSep", "\n").text(out).collect()]
+    assert sorted((term, int(n)) for term, _, n in lines) == sorted((r.term, r.n) for r in table.collect())
+    assert any("\t" in term for term, _, _ in lines)
+
+
+@pytest.mark.parametrize("value", [None, "two\nlines"])
+def test_a_row_that_no_line_can_hold_stops_the_job(spark, tmp_path, value):
+    out = str(tmp_path / "broken")
+    with pytest.raises(Exception, match="line feed"):
+        publish(spark, out, spark.createDataFrame([(value,)], "term string"), ["term"])
+    assert not os.path.exists(out)
 
 
 def test_publish_leaves_nothing_when_a_write_fails(spark, tmp_path):
