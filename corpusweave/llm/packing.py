@@ -35,6 +35,8 @@ from corpusweave.llm.bpe import forget_rare, of_worker, read_file, stretches
 BLOCK = 1024
 #: Encoded pieces kept by a Python worker.
 KEPT = 900_000
+#: New pieces that the library gets in one line.
+IN_LINE = 1000
 #: The share of a block's values that fit its width without a patch.
 FITTING = 0.95
 _HEAD = "<4sIIQ"
@@ -187,7 +189,8 @@ class LibraryEncoder:
     """Calls the tokenizers library, once for each piece of text that it hasn't
     seen. Pieces begin at spaces, line breaks, and full stops and commas behind a
     word, where a byte-level splitter begins a new word as well; texts where it
-    would look further are encoded whole."""
+    would look further, or that hold a special token, are encoded whole. New pieces go to the library many in a
+    line, whose tokens are told apart by their lengths in bytes."""
 
     def __init__(self, file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -195,7 +198,12 @@ class LibraryEncoder:
 
         self.library = Tokenizer.from_str(file)
         self.kept: dict[str, bytes] = {}
-        self.runs = re.compile(r"\s[ \n](?!\S)|[\W_][.,]|\0")
+        special = [re.escape(t.content) for t in self.library.get_added_tokens_decoder().values()]
+        self.runs = re.compile("|".join([r"\s[ \n](?!\S)|[\W_][.,]|\0", *special]))
+        # A byte-level vocabulary writes each byte as one character.
+        vocab = self.library.get_vocab(with_added_tokens=True)
+        self.sizes = np.zeros(max(vocab.values(), default=0) + 1, "i8")
+        self.sizes[list(vocab.values())] = [*map(len, vocab)]
 
     def _pieces(self, text: str) -> list[str]:
         if self.runs.search(text):
@@ -204,12 +212,30 @@ class LibraryEncoder:
             text = text.replace(start, "\0" + start)
         return text.split("\0")
 
+    def _library_ids(self, texts: list[str]) -> Iterator[np.ndarray]:
+        for found in self.library.encode_batch_fast(texts, add_special_tokens=False):
+            yield np.array(found.ids, "<u4")
+
+    def _learn(self, pieces: set[str]) -> None:
+        """Keeps the encodings of new pieces."""
+        # Behind a letter or number, these starts begin a new word.
+        joined = [p for p in pieces if p.startswith((" ", "\n", ".", ",")) and p[-1].isalnum()]
+        lines = [joined[at : at + IN_LINE] for at in range(0, len(joined), IN_LINE)]
+        alone = list(pieces.difference(joined))
+        for line, ids in zip(lines, self._library_ids(["".join(line) for line in lines])):
+            ends = np.cumsum(self.sizes[ids])
+            borders = np.cumsum([len(p.encode()) for p in line])
+            if not np.isin(borders, ends).all():
+                alone += line
+                continue
+            stops, raw = (4 * np.searchsorted(ends, borders) + 4).tolist(), ids.tobytes()
+            self.kept.update((p, raw[a:b]) for p, a, b in zip(line, [0, *stops], stops))
+        self.kept.update((p, ids.tobytes()) for p, ids in zip(alone, self._library_ids(alone)))
+
     def _encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         forget_rare(self.kept, KEPT)
         cut = [self._pieces(t) for t in texts]
-        new = list(set().union(*cut) - self.kept.keys())
-        for piece, found in zip(new, self.library.encode_batch_fast(new, add_special_tokens=False)):
-            self.kept[piece] = struct.pack(f"<{len(found)}I", *found.ids)
+        self._learn(set().union(*cut) - self.kept.keys())
         for pieces in cut:
             yield np.frombuffer(b"".join(map(self.kept.__getitem__, pieces)), "<u4")
 

@@ -2,6 +2,7 @@
 that each test makes up, odd ones included."""
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -278,3 +279,12 @@ def test_empty_tables(none):
     assert exact.exact_duplicates(none).count() == 0
     assert simhash.near_duplicates(none).count() == 0
     assert none.select(quality.score(None, "text"), language.predict(None, "text")).count() == 0
+
+
+def test_text_in_pieces_gets_the_tokens_of_whole_text():
+    encoder = packing.library_encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))()
+    # Made up for the test: white space, marks and a special token side by side.
+    parts = ["a", " b", "é", "'s", " ", "\n", ".", ",", "7", "漢", "\t", "<|endoftext|>", "😀"]
+    texts = ["".join(three) for three in itertools.product(parts, repeat=3)]
+    whole = [encoder.library.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [ids.tolist() for ids in encoder(texts)] == whole
