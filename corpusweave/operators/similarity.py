@@ -8,12 +8,9 @@ for document lines; pairs are always written with ``key_a < key_b``.
 Scale notes:
 
 * Exact Jaccard over every pair that shares an element is a self-join on the
-  element. A popular element (one shared by a third of all sets) would send
-  all its rows to one task, so such *hot* elements are salted: one side is
-  split into ``n_salt`` buckets by a hash of the key and the other side is
-  replicated to every bucket. Hot elements are those above a fixed share of
-  all rows, so there are provably fewer than ``1 / hot_share`` of them and
-  the list of them is safe to broadcast.
+  element, in blocks of a fixed number of rows (see
+  :mod:`corpusweave.operators.joins`), so a popular element is spread over many
+  tasks. Elements of one set only are left out before that join.
 * MinHash signatures of long-form sets are built with one ``min`` aggregate
   per hash function, so a huge set is reduced map-side by partial
   aggregation and never collected into one row or task.
@@ -25,14 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpusweave.functions.hashing import HashFamily, affine_hash
-
-# Elements holding more than this share of all (set, element) rows are hot.
-HOT_SHARE = 1e-4
-# Elements below this many rows are never salted.
-HOT_MIN_ROWS = 2000
-# Target number of left-side rows of one hot element per salt bucket.
-ROWS_PER_SALT = 1000
-MAX_SALT = 512
+from corpusweave.operators.joins import BLOCK, lookup, pairs_sharing
 
 
 def set_elements(members: DataFrame, key: str = "set_id", element: str = "element") -> DataFrame:
@@ -45,42 +35,6 @@ def set_sizes(elements: DataFrame, key: str = "set_id") -> DataFrame:
     return elements.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
 
 
-def _salted_sides(
-    elements: DataFrame, key: str, element: str, hot_share: float, hot_min_rows: int, rows_per_salt: int
-) -> tuple[DataFrame, DataFrame]:
-    total = elements.agg(F.count(F.lit(1))).scalar()
-    freq = elements.groupBy(element).agg(F.count(F.lit(1)).alias("f"))
-    hot = freq.where((F.col("f") > F.lit(hot_min_rows)) & (F.col("f") > total * F.lit(hot_share))).select(
-        element, F.least(F.ceil(F.col("f") / F.lit(rows_per_salt)), F.lit(MAX_SALT)).cast("int").alias("n_salt")
-    )
-    # ``hot`` has fewer than 1 / hot_share rows (each holds > hot_share of all rows).
-    salted = elements.join(F.broadcast(hot), element, "left").withColumn(
-        "n_salt", F.coalesce(F.col("n_salt"), F.lit(1))
-    )
-    left = salted.select(
-        F.col(key).alias("key_a"), element, F.pmod(F.xxhash64(F.col(key)), F.col("n_salt")).cast("int").alias("salt")
-    )
-    right = salted.select(
-        F.col(key).alias("key_b"), element, F.explode(F.sequence(F.lit(0), F.col("n_salt") - 1)).alias("salt")
-    )
-    return left, right
-
-
-def shared_element_counts(
-    elements: DataFrame,
-    key: str = "set_id",
-    element: str = "element",
-    hot_share: float = HOT_SHARE,
-    hot_min_rows: int = HOT_MIN_ROWS,
-    rows_per_salt: int = ROWS_PER_SALT,
-) -> DataFrame:
-    """``key_a, key_b, n_common`` for every pair of sets sharing an element,
-    ``key_a < key_b``. ``elements`` must be distinct ``(key, element)`` rows."""
-    left, right = _salted_sides(elements, key, element, hot_share, hot_min_rows, rows_per_salt)
-    pairs = left.join(right, [element, "salt"]).where(F.col("key_a") < F.col("key_b"))
-    return pairs.groupBy("key_a", "key_b").agg(F.count(F.lit(1)).alias("n_common"))
-
-
 def with_union(common: DataFrame, sizes: DataFrame, key: str = "set_id") -> DataFrame:
     """Adds ``n_union = n_a + n_b - n_common`` and ``jaccard``."""
     a = sizes.select(F.col(key).alias("key_a"), F.col("n").alias("n_a"))
@@ -92,18 +46,21 @@ def with_union(common: DataFrame, sizes: DataFrame, key: str = "set_id") -> Data
     )
 
 
-def jaccard_pairs(
-    elements: DataFrame,
-    key: str = "set_id",
-    element: str = "element",
-    hot_share: float = HOT_SHARE,
-    hot_min_rows: int = HOT_MIN_ROWS,
-    rows_per_salt: int = ROWS_PER_SALT,
-) -> DataFrame:
+def jaccard_pairs(elements: DataFrame, key: str = "set_id", element: str = "element", block: int = BLOCK) -> DataFrame:
     """Exact Jaccard of every pair of sets that share at least one element:
-    ``key_a, key_b, n_common, n_union, jaccard``. Disjoint pairs have no row."""
-    common = shared_element_counts(elements, key, element, hot_share, hot_min_rows, rows_per_salt)
-    return with_union(common, set_sizes(elements, key), key)
+    ``key_a, key_b, n_common, n_union, jaccard``. Disjoint pairs have no row.
+
+    ``elements`` must be distinct. Its column ``n``, if any, is the size of the
+    row's set; without one the sizes are counted."""
+    if "n" not in elements.columns:
+        elements = lookup(elements, set_sizes(elements, key), key, "n")
+    pairs = pairs_sharing(elements.select(key, element, "n"), key, element, block)
+    common = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n_common"))
+    n_union = F.col("a.n") + F.col("b.n") - F.col("n_common")
+    return common.select(
+        F.col("a")[key].alias("key_a"), F.col("b")[key].alias("key_b"), "n_common", n_union.alias("n_union"),
+        (F.col("n_common") / n_union).alias("jaccard"),
+    )
 
 
 def jaccard_of_pairs(pairs: DataFrame, elements: DataFrame, key: str = "set_id", element: str = "element") -> DataFrame:

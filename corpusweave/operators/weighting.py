@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from corpusweave.operators.joins import lookup
 from corpusweave.operators.text import DOC_KEY, max_term_count, term_counts
 from corpusweave.functions.text import tokens as tokens_expr
 
@@ -89,11 +90,20 @@ def collapse_idf(idf: DataFrame) -> DataFrame:
     return idf.groupBy("term").agg(F.max("idf").alias("idf"))
 
 
+def _scored(joined: DataFrame) -> DataFrame:
+    return joined.withColumn("idf", F.coalesce("idf", F.lit(0.0))).withColumn("tfidf", F.col("tf") * F.col("idf"))
+
+
 def tfidf_join(tf: DataFrame, idf: DataFrame) -> DataFrame:
     """Left join of TF rows to their term's IDF; a term with no IDF scores 0.0.
-    Adds ``idf`` and ``tfidf = tf * idf``."""
-    joined = tf.join(collapse_idf(idf), "term", "left")
-    return joined.withColumn("idf", F.coalesce("idf", F.lit(0.0))).withColumn("tfidf", F.col("tf") * F.col("idf"))
+    Adds ``idf`` and ``tfidf = tf * idf``. A term may be in most documents."""
+    counted = tf.groupBy("term").agg(F.count("*").alias("n_rows"))
+    return _scored(lookup(tf, counted.join(collapse_idf(idf), "term", "left"), "term", "n_rows").drop("n_rows"))
+
+
+def score_ranked(ranked: DataFrame, idf: DataFrame) -> DataFrame:
+    """As :func:`tfidf_join`, for the few best rows of each term."""
+    return _scored(ranked.join(collapse_idf(idf), "term", "left"))
 
 
 def top_docs_per_term(tf: DataFrame, k: int = 10, order_keys: list[str] | None = None) -> DataFrame:
@@ -113,7 +123,7 @@ def tfidf_top_docs(tf: DataFrame, idf: DataFrame, k: int = 10, order_keys: list[
     """The ranked inverted index: per term its ``k`` best documents by tf,
     scored by ``tf * idf``. Ranking uses tf, never the product."""
     ranked = top_docs_per_term(tf, k, order_keys)
-    return tfidf_join(ranked, idf)
+    return score_ranked(ranked, idf)
 
 
 def union_scores(tf: DataFrame, idf: DataFrame) -> DataFrame:
@@ -138,8 +148,9 @@ def tfidf_matrix(docs: DataFrame, text_col: str = "text", keys: list[str] | None
     ``*keys, term, tf, idf, tfidf``."""
     keys = DOC_KEY if keys is None else keys
     tf = term_frequency(docs, text_col, keys)
-    idf = inverse_document_frequency(docs, None, text_col).select("term", "idf")
-    return tf.join(idf, "term").select(*keys, "term", "tf", "idf", (F.col("tf") * F.col("idf")).alias("tfidf"))
+    # A term has as many TF rows as documents.
+    idf = inverse_document_frequency(docs, None, text_col).select("term", "idf", "df")
+    return lookup(tf, idf, "term", "df").select(*keys, "term", "tf", "idf", (F.col("tf") * F.col("idf")).alias("tfidf"))
 
 
 def top_words(counts: DataFrame, k: int = 20) -> DataFrame:

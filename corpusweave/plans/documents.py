@@ -74,7 +74,7 @@ def tfidf_index(spark: SparkSession, base: str, total_documents: int | None = No
     tf = wt.term_frequency(docs)
     idf = wt.inverse_document_frequency(docs, total_documents).select("term", "idf")
     ranked = wt.top_docs_per_term(tf, k)
-    return wt.tfidf_join(ranked, idf).select("term", "rank", "doc_id", "file", "line_no", "tf", "tfidf")
+    return wt.score_ranked(ranked, idf).select("term", "rank", "doc_id", "file", "line_no", "tf", "tfidf")
 
 
 def tfidf_matrix(spark: SparkSession, base: str) -> DataFrame:

@@ -61,7 +61,7 @@ def run_tfidf_index(
     docs = src.valid(parsed)
     idf = wt.inverse_document_frequency(docs, total_documents).select("term", "idf")
     ranked = wt.top_docs_per_term(wt.term_frequency(docs), k)
-    index = wt.tfidf_join(ranked, idf).select("term", "rank", "doc_id", "file", "line_no", "tf", "tfidf")
+    index = wt.score_ranked(ranked, idf).select("term", "rank", "doc_id", "file", "line_no", "tf", "tfidf")
     publish(
         spark, output_path, index, ["term", "doc_id", "tfidf"], shards=INDEX_SHARDS, shard_key=["term"],
         sort_within=["term", "rank"], quarantine=src.rejects(parsed),
@@ -111,7 +111,7 @@ def run_similar_documents(spark: SparkSession, doc_lines_path: str, hash_family_
     parsed = _parsed_documents(spark, doc_lines_path)
     r, b = simplans.ROWS_PER_BAND, simplans.BANDS
     family = simplans.HashFamily.from_table(spark.read.parquet(hash_family_path), r * b)
-    pairs = simplans.similar_pairs(simplans.line_shingle_sets(src.valid(parsed)), family, r, b)
+    pairs = simplans.similar_pairs(simplans.distinct_sets(src.valid(parsed)), family, r, b)
     publish(spark, output_path, simplans.flatten_pairs(pairs, "jaccard"), quarantine=src.rejects(parsed))
     return read_table(spark, output_path)
 

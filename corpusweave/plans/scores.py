@@ -52,13 +52,10 @@ def union_scores(spark: SparkSession, base: str) -> DataFrame:
 
 def tf_terms_without_idf(spark: SparkSession, base: str) -> DataFrame:
     """TF terms with no valid IDF line, which the join scores as zero."""
-    tf = scan_tf_scores(spark, base)
-    idf_terms = scan_idf_scores(spark, base).select("term")
-    return (
-        tf.join(idf_terms, "term", "left_anti")
-        .groupBy("term")
-        .agg(F.count(F.lit(1)).alias("n_tf_lines"), F.count_distinct("doc_id").alias("n_docs"))
+    terms = scan_tf_scores(spark, base).groupBy("term").agg(
+        F.count(F.lit(1)).alias("n_tf_lines"), F.count_distinct("doc_id").alias("n_docs")
     )
+    return terms.join(scan_idf_scores(spark, base).select("term"), "term", "left_anti")
 
 
 def idf_conflicts(spark: SparkSession, base: str) -> DataFrame:

@@ -117,7 +117,7 @@ def _all_matrix_pairs(sizes: DataFrame) -> DataFrame:
 def matrix_set_jaccard(spark: SparkSession, base: str) -> DataFrame:
     elements = matrix_to_sets(spark, base)
     sizes = sim.set_sizes(elements, "set_id")
-    common = sim.shared_element_counts(elements, "set_id", "element")
+    common = sim.jaccard_pairs(elements).select("key_a", "key_b", "n_common")
     pairs = _all_matrix_pairs(sizes).join(common, ["key_a", "key_b"], "left").withColumn(
         "n_common", F.coalesce("n_common", F.lit(0)).cast("bigint")
     )

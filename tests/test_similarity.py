@@ -23,24 +23,24 @@ def test_jaccard_pairs_worked_example(spark):
     assert got == {("S1", "S2"): 2 / 3, ("S1", "S3"): 1 / 2, ("S2", "S3"): 2 / 5}
 
 
-def test_salted_self_join_matches_brute_force(spark):
-    # Element 0 is in every set, so with a tiny hot threshold it is salted.
+def test_pairs_in_blocks_match_brute_force(spark):
+    # Element 0 is in every set, so with blocks of three rows it is cut into many.
     rng = np.random.default_rng(7)
     sets = {f"s{i:02d}": sorted({0, *rng.integers(1, 30, size=rng.integers(1, 8)).tolist()}) for i in range(40)}
     sets["dup"] = list(sets["s01"])
     members = _members(spark, sets).unionByName(spark.createDataFrame([("s02", None), ("s02", 0)], "set_id string, element bigint"))
     elements = sim.set_elements(members)
     plain = {(r.key_a, r.key_b): (r.n_common, r.n_union) for r in sim.jaccard_pairs(elements).collect()}
-    salted = {
+    blocks = {
         (r.key_a, r.key_b): (r.n_common, r.n_union)
-        for r in sim.jaccard_pairs(elements, hot_share=0.0, hot_min_rows=0, rows_per_salt=3).collect()
+        for r in sim.jaccard_pairs(elements, block=3).collect()
     }
     want = {}
     for a, b in itertools.combinations(sorted(sets), 2):
         sa, sb = set(sets[a]), set(sets[b])
         if sa & sb:
             want[(a, b)] = (len(sa & sb), len(sa | sb))
-    assert plain == want and salted == want
+    assert plain == want and blocks == want
     assert plain[("dup", "s01")] == (len(sets["s01"]),) * 2
 
 
