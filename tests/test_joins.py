@@ -1,6 +1,7 @@
 """Joins on frequent keys and pairs among many copies, against plain Python."""
 
 import itertools
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -25,8 +26,8 @@ def test_lookup_deals_out_a_frequent_key(spark, no_broadcast):
     rows = spark.range(3000).select("id", F.when(F.col("id") < 1000, 0).otherwise(F.col("id")).alias("k"))
     values = rows.groupBy("k").agg(F.count("*").alias("n")).withColumn("v", F.col("k") * 2)
     got = joins.lookup(rows.unionByName(spark.createDataFrame([(-1, -5)], "id long, k long")), values, "k", "n")
-    spread = got.where("k = 0").groupBy(F.spark_partition_id()).count().collect()
-    assert len(spread) == 8 and max(r["count"] for r in spread) < 300
+    tasks = Counter(r.task for r in got.select("*", F.spark_partition_id().alias("task")).collect() if r.k == 0)
+    assert len(tasks) == 8 and max(tasks.values()) < 300
     want = {(i, 0 if i < 1000 else i, 1000 if i < 1000 else 1, 0 if i < 1000 else 2 * i) for i in range(3000)}
     assert {tuple(r) for r in got.collect()} == want | {(-1, -5, None, None)}
     assert got.count() == 3001
