@@ -98,8 +98,14 @@ def train(texts: DataFrame, text_col: str = "text", lang_col: str = "lang", samp
     teach nothing; without any other row there is no model."""
     rows = texts.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
     rows = rows.select(F.col(lang_col).alias("lang"), F.xxhash64(text_col).alias("hash"), F.col(text_col).alias("text"))
+    known = rows.select("lang", "hash").distinct()
+    # Hashes are spread evenly, so the least ones lie below a bound that about
+    # twice ``sample`` texts keep. Only those are ranked, however many there are.
+    sizes = known.groupBy("lang").agg(F.count("*").alias("texts"))
+    place = F.col("hash") / 2.0**64 + 0.5
+    low = known.join(F.broadcast(sizes), "lang").where(place * F.col("texts") <= 2 * sample + 50)
     first = Window.partitionBy("lang").orderBy("hash")
-    chosen = rows.select("lang", "hash").distinct().withColumn("n", F.row_number().over(first)).where(F.col("n") <= sample)
+    chosen = low.select("lang", "hash", F.row_number().over(first).alias("n")).where(F.col("n") <= sample)
     profile = F.pandas_udf(lambda t: pd.Series([ngram_profile(x).astype("f2").tobytes() for x in t], dtype=object), "binary")
     # At most ``sample`` short rows for each language.
     taken = rows.join(F.broadcast(chosen), ["lang", "hash"]).groupBy("lang", "hash").agg(F.first("text").alias("text"))
