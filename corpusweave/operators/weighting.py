@@ -90,6 +90,13 @@ def collapse_idf(idf: DataFrame) -> DataFrame:
     return idf.groupBy("term").agg(F.max("idf").alias("idf"))
 
 
+def idf_from_tf(tf: DataFrame, total_documents: int | Column | None = None) -> DataFrame:
+    """``term, df, idf`` from saved TF rows, whose documents are their distinct
+    ``doc_id`` values. Several rows of one term and document count once."""
+    total = _checked_total(total_documents, tf.select("doc_id").distinct())
+    return idf_from_df(tf.groupBy("term").agg(F.count_distinct("doc_id").alias("df")), total)
+
+
 def _scored(joined: DataFrame) -> DataFrame:
     return joined.withColumn("idf", F.coalesce("idf", F.lit(0.0))).withColumn("tfidf", F.col("tf") * F.col("idf"))
 

@@ -58,6 +58,16 @@ def tf_terms_without_idf(spark: SparkSession, base: str) -> DataFrame:
     return terms.join(scan_idf_scores(spark, base).select("term"), "term", "left_anti")
 
 
+def idf_from_saved_tf(spark: SparkSession, base: str, total_documents: int | None = None) -> DataFrame:
+    """Document frequency and IDF worked out again from the saved TF lines,
+    beside the saved IDF that the join uses: shows where the two files drifted
+    apart. Terms of only one of them have NULL for what the other would give."""
+    computed = wt.idf_from_tf(scan_tf_scores(spark, base), total_documents)
+    used = wt.collapse_idf(scan_idf_scores(spark, base)).withColumnRenamed("idf", "saved_idf")
+    both = computed.join(used, "term", "full").withColumn("df", F.coalesce("df", F.lit(0).cast("bigint")))
+    return both.select("term", "df", "idf", "saved_idf", (F.col("saved_idf") - F.col("idf")).alias("difference"))
+
+
 def idf_conflicts(spark: SparkSession, base: str) -> DataFrame:
     """Terms with two or more valid IDF lines and the value the join uses."""
     idf = scan_idf_scores(spark, base)

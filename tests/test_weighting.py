@@ -99,3 +99,11 @@ def test_top_words_ties_by_term(spark):
     counts = spark.createDataFrame([("b", 2), ("a", 2), ("c", 5), ("d", 1)], "term string, n bigint")
     got = [(r.rank, r.term, r.n) for r in wt.top_words(counts, 3).collect()]
     assert got == [(1, "c", 5), (2, "a", 2), (3, "b", 2)]
+
+
+def test_idf_from_tf_counts_each_document_once(spark):
+    tf = spark.createDataFrame([("a", 1, 1.0), ("a", 1, 0.5), ("a", 2, 1.0), ("", 3, 1.0)], "term string, doc_id long, tf double")
+    got = {r.term: (r.df, round(r.idf, 9)) for r in wt.idf_from_tf(tf).collect()}
+    assert got == {"a": (2, round(math.log(3 / 2), 9)), "": (1, round(math.log(3), 9))}
+    with pytest.raises(ValueError):
+        wt.idf_from_tf(tf, 0)
