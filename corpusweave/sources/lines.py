@@ -85,12 +85,12 @@ def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per ``(file, line_no)``.
 
-    Rows sharing the key are exact copies, so whole rows are compared: that is
-    a hash aggregate, where keeping any row of a key would sort the texts. The
+    Rows sharing the key are copies, so any one of them stands for the line.
+    This is a sort aggregate on the key, before and after one shuffle. Its
     output stays hash-partitioned on the key, which the per-line aggregates and
     windows downstream reuse without another shuffle.
     """
-    return lines.repartition(*LINE_KEY).distinct()
+    return lines.dropDuplicates(LINE_KEY)
 
 
 def _clean(line: Column) -> Column:
