@@ -8,8 +8,10 @@ paragraphs beside it, then fused into one value. Paths that reach a fraction of
 the page's best are content.
 
 Elements that can't hold the article (menus, forms, scripts, and elements whose
-class or role says advert, comment, notice and the like) never count. Where a
-page marks its article as such, other paths keep a small part of their value.
+class or role says advert, comment, notice and the like) never count. Where
+elements marked as article hold most of a page's text, other paths keep a small
+part of their value. Where they hold less they may be teasers, and count like
+any other element.
 """
 
 from __future__ import annotations
@@ -143,7 +145,8 @@ def main_text(html: str | None) -> str:
         row[1] += max(0, len(text) - block.linked)
         row[2] += len(_PUNCTUATION.findall(text)) if not block.linked else 0
     ratios = {p: (length / n, 1 + marks / n) for p, (n, length, marks) in sums.items()}
-    marked = any(b.inside for b, _ in texts)
+    own = [(b.inside, max(0, len(t) - b.linked)) for b, t in texts]
+    marked = 2 * sum(n for inside, n in own if inside) > sum(n for _, n in own)
     value = {}
     for path in ratios:
         weights = [(_near(path, other), ratio) for other, ratio in ratios.items()]

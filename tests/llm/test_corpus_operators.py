@@ -165,6 +165,13 @@ def test_main_text(around):
     assert html.main_text(PAGE % (around % article)) == "A title Some bold & plain text, with a link. Second one, unclosed. End."
 
 
+@pytest.mark.parametrize("teasers", [1, 3])
+def test_main_text_beside_teaser_articles(teasers):
+    story = ["A title"] + [f"Part {n} of the story, told at length. " * 15 for n in range(4)]
+    page = f"<div><h1>{story[0]}</h1>" + "".join(f"<p>{p}</p>" for p in story[1:]) + "</div><div>" + "<article>Another story, told elsewhere.</article>" * teasers + "</div>"
+    assert html.main_text(PAGE % page).startswith(" ".join(" ".join(story).split()))
+
+
 def test_pages_without_text(spark):
     pages = spark.createDataFrame([(None,), ("",), ("<p>",), (PAGE % "",), ("<a title='x",), ("plain",)], "html string")
     assert [r[0] for r in pages.select(html.main_text_column("html")).collect()][:4] == [""] * 4
