@@ -5,7 +5,8 @@ of tags from the root. For each path the text length and the punctuation per
 block are added up; text inside links doesn't count. Both are smoothed over
 paths by how much of their way they share, so a short heading gains from the
 paragraphs beside it, then fused into one value. Paths that reach a fraction of
-the page's best are content.
+the page's best are content. So is everything in the elements that hold the best
+path's blocks, like short table cells deep below an article.
 
 Elements that can't hold the article (menus, forms, scripts, and elements whose
 class or role says advert, comment, notice and the like) never count. Where
@@ -42,6 +43,8 @@ _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins k
 _SIBLINGS = {t: g for g in (frozenset({"li"}), frozenset({"dt", "dd"}), frozenset({"tr"}), frozenset({"td", "th"}), frozenset({"option"})) for t in g}
 _NO_CONTENT = frozenset("head nav footer aside form button select dialog menu object canvas audio video".split())
 _ARTICLE = frozenset({"article", "main"})
+#: Elements that group others without being text themselves.
+_GROUPS = _ARTICLE | frozenset("html body div section center header hgroup".split())
 #: Words in a class, id or role that mark what isn't the article.
 _MARKS = frozenset(
     "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo "
@@ -55,6 +58,7 @@ _OUTER_MARKS = _MARKS | {"header", "masthead"}
 @dataclass
 class _Block:
     path: tuple[str, ...]
+    elements: tuple[int, ...]  # numbers of the path's elements on the page
     inside: bool
     parts: list[str] = field(default_factory=list)
     linked: int = 0
@@ -66,7 +70,7 @@ def _marked(attributes: str, marks: frozenset[str]) -> bool:
 
 def _blocks(html: str) -> list[_Block]:
     """The page's blocks of text outside of elements that hold no content."""
-    open_: list[tuple[str, bool]] = []  # tag, and whether it or one around it is left out
+    open_: list[tuple[str, bool, int]] = []  # tag, whether it or one around it is left out, and where it starts
     blocks: list[_Block] = []
     current: _Block | None = None
     at = 0
@@ -78,12 +82,12 @@ def _blocks(html: str) -> list[_Block]:
         if current is None:
             if text.isspace():
                 return
-            tags = tuple(t for t, _ in open_ if t not in _INLINE)
-            current = _Block(tags, not _ARTICLE.isdisjoint(tags))
+            tags = tuple(t for t, _, _ in open_ if t not in _INLINE)
+            current = _Block(tags, tuple(n for t, _, n in open_ if t not in _INLINE), not _ARTICLE.isdisjoint(tags))
             blocks.append(current)
         text = unescape(text)
         current.parts.append(text)
-        if any(t == "a" for t, _ in open_):
+        if any(t == "a" for t, _, _ in open_):
             current.linked += len(text)
 
     def close(names: frozenset[str], within: frozenset[str]) -> None:
@@ -115,11 +119,11 @@ def _blocks(html: str) -> list[_Block]:
                 close(frozenset({"p"}), frozenset({"table", "article", "body", "div", "section", "blockquote"}))
             if tag in _SIBLINGS:
                 close(_SIBLINGS[tag], frozenset({"ul", "ol", "dl", "table", "select"}))
-            within = any(t in _ARTICLE for t, _ in open_)
+            within = any(t in _ARTICLE for t, _, _ in open_)
             out = (open_[-1][1] if open_ else False) or tag in _NO_CONTENT or (tag == "header" and not within)
             if not out and m[3] and tag not in _ARTICLE and tag not in ("html", "body"):
                 out = _marked(m[3], _MARKS if within else _OUTER_MARKS)
-            open_.append((tag, out))
+            open_.append((tag, out, m.start()))
     add(html[at:])
     return blocks
 
@@ -134,6 +138,16 @@ def _near(a: tuple[str, ...], b: tuple[str, ...]) -> float:
     return (2 * shared / max(len(a) + len(b), 1)) ** 4 if a != b else 1.0
 
 
+def _holder(block: _Block) -> int | None:
+    """The element whose text a block is part of: the article or main element
+    around it, or else the nearest that groups others. None for the page itself."""
+    for tag in ("article", "main"):
+        if tag in block.path:
+            return block.elements[block.path.index(tag)]
+    depth = next((n for n, t in enumerate(block.path) if t not in _GROUPS), len(block.path))
+    return block.elements[depth - 1] if depth and block.path[depth - 1] not in ("html", "body") else None
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks in page order, white space made single spaces."""
     texts = [(b, " ".join("".join(b.parts).split())) for b in _blocks(html or "")]
@@ -153,8 +167,14 @@ def main_text(html: str | None) -> str:
         total = sum(w for w, _ in weights)
         length, marks = (sum(w * r[k] for w, r in weights) / total for k in (0, 1))
         value[path] = (length * marks) ** 0.5 * (1 if not marked or not _ARTICLE.isdisjoint(path) else OUTSIDE)
-    least = CONTENT * max(value.values(), default=0)
-    return " ".join(t for b, t in texts if value[b.path] >= least)
+    most = max(value.values(), default=0)
+    holders = {_holder(b) for b, _ in texts if value[b.path] == most}
+
+    def held(block: _Block, text: str) -> bool:
+        # Right below the page itself lists of links are rather menus.
+        return not holders.isdisjoint(block.elements) or (None in holders and _holder(block) is None and 2 * block.linked <= len(text))
+
+    return " ".join(t for b, t in texts if value[b.path] >= CONTENT * most or held(b, t))
 
 
 def main_text_column(html: str) -> Column:

@@ -172,6 +172,16 @@ def test_main_text_beside_teaser_articles(teasers):
     assert html.main_text(PAGE % page).startswith(" ".join(" ".join(story).split()))
 
 
+@pytest.mark.parametrize("around", ["<article>%s</article>", "<main><div>%s</div></main>", '<div class="story">%s</div>', "%s"])
+def test_main_text_keeps_tables_and_nested_lists(around):
+    long = " ".join(["One part, of a long text, goes on."] * 30)
+    table = "<table><tbody><tr><td>Cell one<td>Cell two</tr></tbody></table>"
+    deep = "<ul><li>Outer<ul><li>Middle<ol><li>Inner</ol></ul></ul>"
+    grouped = f"<div>{table}</div>" if around != "%s" else table
+    page = PAGE % (around % f"<h1>A title</h1><p>{long}</p>{grouped}<p>{long}</p>{deep}")
+    assert html.main_text(page) == f"A title {long} Cell one Cell two {long} Outer Middle Inner"
+
+
 def test_pages_without_text(spark):
     pages = spark.createDataFrame([(None,), ("",), ("<p>",), (PAGE % "",), ("<a title='x",), ("plain",)], "html string")
     assert [r[0] for r in pages.select(html.main_text_column("html")).collect()][:4] == [""] * 4
