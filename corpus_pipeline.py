@@ -2,7 +2,7 @@
 
 Documents in no recognisable language go, then all but one of equal texts and
 of near copies, then documents that hold benchmark passages; the rest is
-tokenised. Stages before the last return the columns of the documents.
+tokenised, and the tokens decoded again. Stages before the last return the columns of the documents.
 """
 
 from __future__ import annotations
@@ -45,9 +45,11 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def tokenised(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """``doc_id``, the number of tokens, and the ids as packed 32-bit numbers."""
-    ids = bpe.encode_column("text", tokenizer_file("word_bpe_49k.json")).alias("token_ids")
-    return docs.select("doc_id", ids).select("doc_id", (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens"), "token_ids")
+    """``doc_id``, the number of tokens, the ids as packed 32-bit numbers, and
+    the text that they decode to."""
+    tokens = bpe.round_trip_column("text", tokenizer_file("word_bpe_49k.json")).alias("tokens")
+    ids = F.col("tokens.ids")
+    return docs.select("doc_id", tokens).select("doc_id", (F.octet_length(ids) / 4).cast("bigint").alias("n_tokens"), ids.alias("token_ids"), F.col("tokens.decoded").alias("decoded"))
 
 
 STAGES = [

@@ -1,5 +1,8 @@
 import os
 
+import numpy as np
+import pytest
+
 import corpus_pipeline
 
 
@@ -22,4 +25,12 @@ def test_stages_keep_documents_and_their_columns(spark, data_dir):
 
 
 def test_run(spark, data_dir):
-    assert corpus_pipeline.run(spark, os.path.join(data_dir, "sf0.001")).columns == ["doc_id", "n_tokens", "token_ids"]
+    assert corpus_pipeline.run(spark, os.path.join(data_dir, "sf0.001")).columns == ["doc_id", "n_tokens", "token_ids", "decoded"]
+
+
+def test_tokens_are_decoded(spark):
+    library = pytest.importorskip("tokenizers").Tokenizer.from_file(corpus_pipeline.tokenizer_file("word_bpe_49k.json"))
+    docs = spark.createDataFrame([(1, "Plain words, and more."), (2, ""), (3, None)], "doc_id long, text string")
+    rows = {r.doc_id: r for r in corpus_pipeline.tokenised(spark, docs, "").collect()}
+    assert all(r.decoded == library.decode(np.frombuffer(r.token_ids, "<u4").tolist(), skip_special_tokens=False) for r in rows.values())
+    assert "words" in rows[1].decoded and rows[2].decoded == rows[3].decoded == ""
