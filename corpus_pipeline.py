@@ -17,8 +17,11 @@ from corpusweave.session import fresh_run_dir
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps documents whose language can be told."""
+    """Keeps documents whose language can be told. Where none is labelled to
+    learn from, these are all that have a letter."""
     model = language.train(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(language.predict(model, "text")["language"] != language.UNDETERMINED)
 
 

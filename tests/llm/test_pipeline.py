@@ -28,6 +28,12 @@ def test_run(spark, data_dir):
     assert corpus_pipeline.run(spark, os.path.join(data_dir, "sf0.001")).columns == ["doc_id", "n_tokens", "token_ids", "decoded"]
 
 
+def test_documents_without_language_labels_stay(spark):
+    texts = [(1, "Some words", None), (2, "12 34", None), (3, None, None), (4, "漢字", None), (5, "", "en")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {1, 4}
+
+
 def test_tokens_are_decoded(spark):
     library = pytest.importorskip("tokenizers").Tokenizer.from_file(corpus_pipeline.tokenizer_file("word_bpe_49k.json"))
     docs = spark.createDataFrame([(1, "Plain words, and more."), (2, ""), (3, None)], "doc_id long, text string")
