@@ -117,12 +117,19 @@ def fit(good: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 150
 
 
 def _sampled(texts: DataFrame, text_col: str, most: int) -> np.ndarray:
-    """Measures of up to about ``most`` texts, spread evenly over all."""
+    """Measures of up to about ``most`` texts, spread evenly over all, the same
+    ones on every run. Of equal texts as large a share is taken as of all."""
     measure = F.pandas_udf(lambda t: pd.Series([measures(x) for x in t], dtype=object), "array<double>")
     share = min(1.0, most / max(texts.count(), 1))
-    chosen = texts.where(F.pmod(F.xxhash64(text_col, F.lit("sample")), F.lit(1_000_000)) < int(share * 1_000_000))
-    rows = chosen.select(measure(text_col).alias("m")).toLocalIterator()
-    return np.array([r["m"] for r in rows])
+    rows = texts.select(F.xxhash64(text_col, F.lit("sample")).alias("hash"), F.col(text_col).alias("text"))
+    # The hash, from 0 to 1, decides whether the fraction of a copy counts as one.
+    taken = F.floor(F.count("*") * share + F.pmod("hash", F.lit(1_000_000)) / 1_000_000)
+    chosen = rows.groupBy("hash").agg(taken.alias("taken")).where("taken > 0")
+    # One row for each text, so no more than about ``most``.
+    once = rows.join(F.broadcast(chosen), "hash").groupBy("hash", "taken").agg(F.first("text").alias("text"))
+    found = once.select("hash", "taken", measure("text").alias("m")).collect()
+    found.sort(key=lambda r: r["hash"])
+    return np.repeat(np.array([r["m"] for r in found]), [r["taken"] for r in found], axis=0) if found else np.array([])
 
 
 def train(good: DataFrame, unlabelled: DataFrame, prior: float, text_col: str = "text") -> QualityModel | None:

@@ -291,6 +291,16 @@ def test_quality(spark):
     assert quality.train(learnt.limit(0), learnt, 0.8) is None
 
 
+def test_quality_sample_is_bounded_and_even(spark):
+    other = F.concat(F.lit("text "), F.col("id").cast("string"))
+    for often in ("one text, often copied", "another one", "a third", None):
+        frame = spark.range(6000).select(F.when(F.col("id") % 3 == 0, F.lit(often)).otherwise(other).alias("text"))
+        sample = quality._sampled(frame, "text", 600)
+        copies = (sample == quality.measures(often)).all(axis=1).sum()
+        assert 500 < len(sample) < 700 and 199 <= copies <= 201
+    assert len(quality._sampled(frame, "text", 10_000)) == 6000
+
+
 def test_empty_tables(none):
     assert sharding.assign_shards(none).count() == 0
     assert exact.exact_duplicates(none).count() == 0
