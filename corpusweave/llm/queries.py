@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpusweave.llm import bpe, decontaminate, exact, html, language, packing, preferences, quality, sharding, simhash
+from corpusweave.llm import bpe, decontaminate, exact, html, language, minmax, packing, phrases, preferences, quality, sharding, simhash, turntrie
 from corpusweave.plans.tables import table_path
 from corpusweave.session import fresh_run_dir, saved
 
@@ -113,3 +113,22 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     found = simhash.near_duplicates(docs, shingle=3, max_bits=2)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def similar_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share most of their five-word shingles, of which
+    the one with the least id stays."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    found = minmax.near_duplicates(docs, shingle=5, percent=85)
+    return found.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
+
+
+def conversation_beginnings(turns: DataFrame) -> DataFrame:
+    """Every distinct beginning of conversations and what sharing it saves."""
+    return turntrie.conversation_trie(turns)
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words stand together most
+    strictly."""
+    return phrases.collocations(_table(spark, folder, "documents"))
