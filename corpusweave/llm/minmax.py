@@ -7,9 +7,10 @@ of a signature for each permutation (Ji et al., "Min-Max Hash for Jaccard
 Similarity", 2013).
 
 Signatures are cut into bands, and sets that agree on a whole band meet in a
-bucket. A bucket's sets are not paired up: each is compared with the bucket's
-least set, which connects a family of copies however large it is. Only sets
-that this leaves in different groups are compared with each other. Every link
+bucket. A bucket's sets are not paired up: each is compared with the most
+central one, which connects a family of copies however large it is. Of the sets
+that this leaves in different groups, those are compared with each other whose
+longer signatures, of one bit a value, are close. Every link
 is confirmed on the full sets, and equal sets are compared once.
 """
 
@@ -28,15 +29,19 @@ from corpusweave.session import saved
 
 #: Two sets of similarity 0.85 agree on no band once in 100 million pairs.
 ROWS, BANDS = 5, 32
+#: Bits of a sketch.
+SKETCH = 2048
 RESULT = ("n_shingles", "component", "component_id")
-_AT_ONCE = 4096
+#: Places computed at once, which fit a processor's cache.
+_AT_ONCE = 1 << 17
 _WORD_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 _draw = np.random.default_rng(11)
-# Each permutation gives a row to a band of first and to one of last members.
-_TIMES = (_draw.integers(0, 1 << 63, ROWS * BANDS // 2, dtype="u8") << np.uint64(1)) | np.uint64(1)
-_PLUS = _draw.integers(0, 1 << 63, ROWS * BANDS // 2, dtype="u8")
-_MIX = (_draw.integers(0, 1 << 63, ROWS, dtype="u8") << np.uint64(1)) | np.uint64(1)
+_odd = lambda size: (_draw.integers(0, 1 << 63, size, dtype="u8") << np.uint64(1)) | np.uint64(1)
+_MIX = _odd(ROWS)
+# Permutations for the bands and for sketches. Each gives a first and a last member.
+_BANDED = _odd(ROWS * BANDS // 2), _odd(ROWS * BANDS // 2)
+_SKETCHED = _odd(SKETCH // 2), _odd(SKETCH // 2)
 
 
 def shingle_codes(text: str | None, shingle: int = 5) -> np.ndarray:
@@ -56,19 +61,38 @@ def shingle_codes(text: str | None, shingle: int = 5) -> np.ndarray:
     return np.unique(codes)
 
 
-def band_codes(codes: np.ndarray) -> np.ndarray:
-    """A 64-bit code for each band of the signature of a set."""
-    least = np.full(len(_TIMES), np.iinfo("u8").max, "u8")
-    most = np.zeros(len(_TIMES), "u8")
-    for at in range(0, len(codes), _AT_ONCE):
-        placed = codes[at : at + _AT_ONCE] * _TIMES[:, None] + _PLUS[:, None]
+def extremes(codes: np.ndarray, permutations: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """The first members of a set under each permutation, then the last ones."""
+    times, plus = permutations
+    least, most = np.full(len(times), np.iinfo("u8").max, "u8"), np.zeros(len(times), "u8")
+    step = max(1, _AT_ONCE // len(times))
+    for at in range(0, len(codes), step):
+        placed = codes[at : at + step] * times[:, None] + plus[:, None]
         np.minimum(least, placed.min(axis=1), out=least)
         np.maximum(most, placed.max(axis=1), out=most)
-    rows = np.concatenate((least, most)).reshape(BANDS, ROWS)
+    return np.concatenate((least, most))
+
+
+def band_codes(codes: np.ndarray) -> np.ndarray:
+    """A 64-bit code for each band of the signature of a set."""
+    rows = extremes(codes, _BANDED).reshape(BANDS, ROWS)
     rows ^= rows >> np.uint64(29)
     return ((rows * _MIX).sum(axis=1, dtype="u8") + np.arange(BANDS, dtype="u8") * _WORD_STEP).view("i8")
 
 
+def _sketches(sets: pd.Series) -> pd.Series:
+    """One bit of each value of a longer signature. Of two sets' bits as many
+    agree as the sets are similar, and half of the rest."""
+    bits = (extremes(np.asarray(codes).view("u8"), _SKETCHED) >> np.uint64(20) & np.uint64(1) for codes in sets)
+    return pd.Series([np.packbits(b.astype(bool)).view("i8") for b in bits], dtype=object)
+
+
+def _most_bits(percent: int) -> int:
+    """Sketches of similar sets differ in more bits once in a billion pairs."""
+    share = (1 - percent / 100) / 2
+    return int(SKETCH * share + 6 * (SKETCH * share * (1 - share)) ** 0.5)
+
+
 def _signed_sets(text: str, shingle: int) -> Column:
     """``n_shingles``, ``set`` (a digest that names the set) and ``bands``."""
 
@@ -87,6 +111,20 @@ def _full_sets(text: str, shingle: int) -> Column:
     return F.pandas_udf(lambda texts: pd.Series([shingle_codes(t, shingle).view("i8") for t in texts], dtype=object), "array<long>")(F.col(text))
 
 
+def _met(distinct: DataFrame) -> DataFrame:
+    """``bucket, set, n_shingles, centre`` for the sets that share a bucket.
+
+    The centre is the bucket's set that meets most others in all of its
+    buckets. In a family of copies that is the one they were made from, or
+    nearly so: the likeliest to be similar to all of them."""
+    postings = distinct.select("set", "n_shingles", F.explode("bands").alias("bucket"))
+    sizes = postings.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    shared = saved(postings.join(sizes, "bucket"))
+    company = shared.groupBy("set").agg(F.sum("n").alias("company"))
+    centres = shared.join(company, "set").groupBy("bucket").agg(F.max(F.struct("company", "set"))["set"].alias("centre"))
+    return saved(shared.drop("n").join(centres, "bucket"))
+
+
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of the pairs ``src, dst`` that are similar enough."""
     of = lambda end: sets.select(F.col("set").alias(end), F.col("codes").alias(f"{end}_codes"))
@@ -102,16 +140,23 @@ def _grouped(members: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _between_groups(met: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets that share a bucket but no group. Sets of a bucket's
-    largest group aren't compared with each other."""
+    """Pairs of sets that share a bucket but no group and whose ``sketch`` says
+    that they may be similar enough. Sets of a bucket's largest group aren't
+    compared with each other."""
+    of = lambda end: met.select("bucket", "main", *[F.col(c).alias(f"{end}_{c}") for c in ("set", "n_shingles", "component", "sketch")])
+    near = 100 * F.least("src_n_shingles", "dst_n_shingles") >= percent * F.greatest("src_n_shingles", "dst_n_shingles")
+    once = (F.col("dst_component") == F.col("main")) | (F.col("src_set") < F.col("dst_set"))
+    bits = sum((F.bit_count(F.col("src_sketch")[n].bitwiseXOR(F.col("dst_sketch")[n])) for n in range(SKETCH // 64)), F.lit(0))
+    other = of("src").where("src_component != main").join(of("dst").drop("main"), "bucket")
+    apart = other.where((F.col("src_component") != F.col("dst_component")) & once & near & (bits <= _most_bits(percent)))
+    return apart.select(F.col("src_set").alias("src"), F.col("dst_set").alias("dst")).distinct()
+
+
+def _largest_groups(met: DataFrame) -> DataFrame:
+    """``bucket`` and its largest group, ``main``, where there are several."""
     sizes = met.groupBy("bucket", "component").agg(F.count("*").alias("n"))
     largest = sizes.groupBy("bucket").agg(F.max(F.struct("n", "component"))["component"].alias("main"), F.count("*").alias("groups"))
-    split = saved(met.join(largest.where("groups > 1"), "bucket"))
-    of = lambda end, rows: rows.select("bucket", "main", F.col("set").alias(end), F.col("n_shingles").alias(f"{end}_n"), F.col("component").alias(f"{end}_in"))
-    near = 100 * F.least("src_n", "dst_n") >= percent * F.greatest("src_n", "dst_n")
-    once = (F.col("dst_in") == F.col("main")) | (F.col("src") < F.col("dst"))
-    other = of("src", split.where("component != main")).join(of("dst", split).drop("main"), "bucket")
-    return other.where((F.col("src_in") != F.col("dst_in")) & once & near).select("src", "dst").distinct()
+    return largest.where("groups > 1").drop("groups")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 5, percent: int = 85) -> DataFrame:
@@ -132,20 +177,24 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     signed = docs.select(*own, F.col(id_col).alias("id"), row, _signed_sets(text_col, shingle).alias("is"))
     marked = saved(signed.select("*", "is.*").drop("is"))
 
-    postings = marked.select("set", "n_shingles", F.explode("bands").alias("bucket")).distinct()
-    buckets = postings.groupBy("bucket").agg(F.min("set").alias("least"), F.count("*").alias("n")).where("n > 1")
-    met = saved(postings.join(buckets.drop("n"), "bucket"))
-    # The full sets of one document for each set that meets another.
-    chosen = marked.join(met.select("set").distinct(), "set", "left_semi").groupBy("set").agg(F.min("row").alias("row"))
+    # One row for each set, whatever number of documents have it.
+    distinct = marked.where("n_shingles > 0").groupBy("set").agg(
+        F.min("row").alias("row"), F.min("id").alias("least"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")
+    )
+    met = _met(distinct)
+    chosen = distinct.select("set", "row").join(met.select("set").distinct(), "set")
     texts = docs.select(row, F.col(text_col).alias("text")).join(chosen, "row")
     sets = saved(texts.dropDuplicates(["set"]).select("set", _full_sets("text", shingle).alias("codes")))
 
-    first = met.where("set != least").select(F.col("set").alias("src"), F.col("least").alias("dst")).distinct()
+    first = met.where("set != centre").select(F.least("set", "centre").alias("src"), F.greatest("set", "centre").alias("dst")).distinct()
     links = saved(_links(first, sets, percent))
-    others_met = _between_groups(_grouped(met, links), percent)
-    links = links.unionByName(_links(others_met, sets, percent))
+    # What is left: sets of one bucket whose groups nothing has linked yet.
+    apart = _grouped(met.select("bucket", "set", "n_shingles"), links)
+    apart = saved(apart.join(_largest_groups(apart), "bucket"))
+    sketches = sets.join(apart.select("set").distinct(), "set").select("set", F.pandas_udf(_sketches, "array<long>")("codes").alias("sketch"))
+    links = links.unionByName(_links(_between_groups(apart.join(sketches, "set"), percent), sets, percent))
 
-    named = _grouped(marked.where("n_shingles > 0").groupBy("set").agg(F.min("id").alias("least")), links)
+    named = _grouped(distinct.select("set", "least"), links)
     least = saved(named.groupBy("component").agg(F.min("least").alias("component_id")))
     groups = named.join(least, "component").select("set", "component", "component_id")
     found = marked.join(groups, "set", "left")

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -68,10 +69,20 @@ def test_similar_sets(spark, families):
 
 
 def test_groups_that_only_later_comparisons_join(spark):
-    """Sets of one bucket whose least set is like none of the others."""
-    met = spark.createDataFrame([(b, bytes([s]), 10, bytes([c])) for b, s, c in [(1, 1, 1), (1, 2, 2), (1, 3, 2), (1, 4, 4), (2, 2, 2), (2, 3, 2)]], "bucket long, set binary, n_shingles long, component binary")
-    got = {tuple(sorted((bytes(a)[0], bytes(b)[0]))) for a, b in minmax._between_groups(met, 85).collect()}
-    assert got == {(1, 2), (1, 3), (1, 4), (2, 4), (3, 4)}
+    """Sets 1 and 4 aren't like the rest of their bucket; 5 has another sketch."""
+    rows = [(1, s, 10, c, 2, [-(s == 5)] * 32) for s, c in [(1, 1), (2, 2), (3, 2), (4, 4), (5, 5)]]
+    met = spark.createDataFrame(rows, "bucket long, set long, n_shingles long, component long, main long, sketch array<long>")
+    assert {tuple(sorted(p)) for p in minmax._between_groups(met, 85).collect()} == {(1, 2), (1, 3), (1, 4), (2, 4), (3, 4)}
+
+
+def test_sketches_are_close_where_sets_are():
+    draw = np.random.default_rng(1)
+    apart = lambda a, b: int(np.bitwise_count(np.bitwise_xor(*[s.view("u8") for s in minmax._sketches([a, b])])).sum())
+    for size in (200, 3000):
+        whole, part = draw.integers(0, 1 << 63, size * 20, dtype="u8"), size * 8 // 100
+        # Of all that either has, both have 85 in a hundred.
+        assert all(apart(whole[at : at + size], whole[at + part : at + size + part]) <= minmax._most_bits(85) for at in range(0, size * 18, size))
+        assert apart(whole[:size], whole[size : 2 * size]) > 900
 
 
 def test_similar_sets_of_odd_tables(spark):
