@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import sys
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -157,6 +158,46 @@ def minhash_of(codes: Column | str, family: HashFamily) -> Column:
     return signature(_col(codes))
 
 
+def _least_of_keys(keys: pd.Series, values: np.ndarray) -> tuple[pd.Series, np.ndarray]:
+    """Each key once, and the least of its rows of ``values`` in every column."""
+    numbers, names = pd.factorize(keys)
+    order = np.argsort(numbers, kind="stable")
+    starts = np.searchsorted(numbers[order], np.arange(len(names)))
+    return pd.Series(names), np.minimum.reduceat(values[order], starts, axis=0)
+
+
+def partial_signatures(family: HashFamily) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """What makes batches of ``key, code`` into ``key, signature``, each key
+    once for a batch."""
+    a, b, m = (np.array(v, dtype=np.int64) for v in (family.a, family.b, family.m))
+
+    def reduce(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            if len(rows):
+                codes = rows["code"].to_numpy(dtype=np.int64)[:, None]
+                keys, least = _least_of_keys(rows["key"], np.mod(a * np.mod(codes, m) + b, m))
+                yield pd.DataFrame({"key": keys, "signature": list(least)})
+
+    return reduce
+
+
+def merge_signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One signature per key from partial ones, whose keys stand together."""
+    last = None
+    for rows in batches:
+        if not len(rows):
+            continue
+        if last is not None:
+            rows = pd.concat([last, rows], ignore_index=True)
+        keys, least = _least_of_keys(rows["key"], np.stack(rows["signature"].to_list()))
+        found = pd.DataFrame({"key": keys, "signature": list(least)})
+        # The last key may go on in the next batch.
+        last = found.iloc[-1:]
+        yield found.iloc[:-1]
+    if last is not None:
+        yield last
+
+
 # Ship this module's code with the tasks that run the signature kernel, so
 # executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

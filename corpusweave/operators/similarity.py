@@ -11,9 +11,8 @@ Scale notes:
   element, in blocks of a fixed number of rows (see
   :mod:`corpusweave.operators.joins`), so a popular element is spread over many
   tasks. Elements of one set only are left out before that join.
-* MinHash signatures of long-form sets are built with one ``min`` aggregate
-  per hash function, so a huge set is reduced map-side by partial
-  aggregation and never collected into one row or task.
+* MinHash signatures of long-form sets are reduced in each batch of rows first,
+  so a huge set sends one partial signature per batch and is never collected.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpusweave.functions.hashing import HashFamily, affine_hash
+from corpusweave.functions.hashing import HashFamily, affine_hash, merge_signatures, partial_signatures
 from corpusweave.operators.joins import BLOCK, lookup, pairs_sharing
 
 
@@ -106,17 +105,15 @@ def minhash_signatures(elements: DataFrame, family: HashFamily, key: str = "set_
     """``key, signature``: position i is the least ``(a_i * x + b_i) mod m_i``
     over the set's codes ``x``.
 
-    Each row is paired with every function (a literal array, no join) and
-    reduced by ``min`` per ``(key, hash_id)``; partial aggregation does most
-    of that map-side, however large a set is. The last step gathers one
-    value per function, so a signature row is bounded by the family size.
+    Each batch of rows is reduced to one partial signature per set before
+    anything is shuffled, and partial signatures are merged one after another,
+    so a set of any size needs the memory of one batch.
     """
-    per_function = elements.select(key, code, F.posexplode(family.as_array()).alias("i", "p")).select(
-        key, "i", affine_hash(F.col(code), F.col("p.a"), F.col("p.b"), F.col("p.m")).alias("h")
-    )
-    mins = per_function.groupBy(key, "i").agg(F.min("h").alias("h"))
-    gathered = mins.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("i", "h"))).alias("s"))
-    return gathered.select(key, F.col("s.h").alias("signature"))
+    kind = elements.schema[key].dataType.simpleString()
+    rows = elements.select(F.col(key).alias("key"), F.col(code).alias("code"))
+    partial = rows.mapInPandas(partial_signatures(family), f"key {kind}, signature array<bigint>")
+    merged = partial.repartition("key").sortWithinPartitions("key").mapInPandas(merge_signatures, partial.schema)
+    return merged.withColumnRenamed("key", key)
 
 
 def signature_agreement(sig_a: Column | str, sig_b: Column | str) -> Column:
