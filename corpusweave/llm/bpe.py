@@ -26,7 +26,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Encodings kept by a Python worker, of chunks between spaces and of words.
-KEPT = 300_000
+KEPT = 150_000
 #: Characters of text whose words are looked at together.
 AT_ONCE = 1_000_000
 

@@ -86,7 +86,9 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     learnt = docs.where(_fold(5) != 0)
     labels = _table(spark, folder, "labels").where((_fold(5) != 0) & F.col("quality").isNotNull()).select("doc_id", "quality")
     prior = labels.agg(F.avg("quality")).first()[0] or 0.5
-    good = learnt.join(labels.where("quality = 1").select("doc_id").distinct(), "doc_id", "left_semi")
+    # Ids are chosen before texts are touched: so few that every task can have them.
+    trusted = labels.where("quality = 1").select("doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(quality.POSITIVES)
+    good = learnt.join(F.broadcast(trusted), "doc_id", "left_semi")
     model = quality.train(good, learnt, prior)
     scored = docs.select("doc_id", F.coalesce(_fold(5) == 0, F.lit(False)).alias("held_out"), quality.score(model, "text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= GOOD).cast("int"))

@@ -24,6 +24,13 @@ def test_stages_keep_documents_and_their_columns(spark, data_dir):
     assert tokens.count() == now.count() and tokens.where("n_tokens * 4 != octet_length(token_ids)").count() == 0
 
 
+def test_columns_named_like_results_stay(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    docs = spark.createDataFrame([(n, "some", f"Text number {n}, made up.", n, ["x"], -n) for n in range(5)], "doc_id long, kept string, text string, n_words long, items array<string>, component long")
+    for name, stage in corpus_pipeline.STAGES[1:-1]:
+        assert stage(spark, docs, folder).exceptAll(docs).count() == 0, name
+
+
 def test_run(spark, data_dir):
     assert corpus_pipeline.run(spark, os.path.join(data_dir, "sf0.001")).columns == ["doc_id", "n_tokens", "token_ids", "decoded"]
 
