@@ -16,6 +16,17 @@ from corpusweave.plans.tables import table_path
 from corpusweave.session import fresh_run_dir
 
 
+def _set_aside(docs: DataFrame) -> DataFrame:
+    """The documents with all columns but id and text in one, ``others``, so that
+    no column is taken for one that a stage adds."""
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(*others).alias("others")) if others else docs
+
+
+def _restored(found: DataFrame, docs: DataFrame) -> DataFrame:
+    return found.select([F.col(c) if c in ("doc_id", "text") else F.col("others")[c].alias(c) for c in docs.columns])
+
+
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps documents whose language can be told. Where none is labelled to
     learn from, these are all that have a letter."""
@@ -27,7 +38,7 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps the newest (largest id) of documents with equal texts."""
-    return exact.exact_duplicates(docs, keep="largest").where("kept").select(*docs.columns)
+    return _restored(exact.exact_duplicates(_set_aside(docs), keep="largest").where("kept"), docs)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -43,8 +54,8 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps documents of which less than a twentieth is benchmark text."""
-    found = decontaminate.find_passages(docs, spark.read.parquet(table_path(folder, "benchmark")))
-    return decontaminate.judged(found).where("not contaminated").select(*docs.columns)
+    found = decontaminate.find_passages(_set_aside(docs), spark.read.parquet(table_path(folder, "benchmark")))
+    return _restored(decontaminate.judged(found).where("not contaminated"), docs)
 
 
 def tokenised(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
