@@ -61,6 +61,23 @@ def test_equal_rows_fill_several_shards(spark):
     assert sum(sizes.values()) == 500 and max(sizes.values()) <= 20
 
 
+def test_shards_of_rows_with_clashing_names_nulls_and_maps(spark):
+    # Made-up rows: the first two differ only in which column is null.
+    schema = "open string, page string, text string, copy int, `a.b` map<string,int>"
+    rows = [("x", None, "0123456789", 1, {"k": 1}), (None, "x", "0123456789", 1, {"k": 1}), ("x", None, "0123456789", 1, {"k": 2})]
+    docs = spark.createDataFrame(rows + rows[:1] * 4, schema)
+    got = sharding.assign_shards(docs, limit=12).collect()
+    assert Counter(str(tuple(r[:5])) for r in got) == Counter(str(tuple(r)) for r in docs.collect())
+    assert max(Counter(r.shard_id for r in got).values()) == 1
+
+
+def test_unequal_rows_of_one_hash_have_pages_of_their_own(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "_row_hash", lambda docs: F.lit(5).cast("bigint"))
+    rows = spark.range(60).select((F.col("id") % 7).alias("doc_id"), F.lit("0123456789").alias("text"))
+    sizes = Counter(r.shard_id for r in sharding.assign_shards(rows, limit=40).collect())
+    assert sum(sizes.values()) == 60 and max(sizes.values()) <= 4
+
+
 @pytest.mark.parametrize("keep", ["smallest", "largest"])
 def test_exact_copies(odd, keep):
     groups = defaultdict(list)
