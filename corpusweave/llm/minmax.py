@@ -80,6 +80,11 @@ def band_codes(codes: np.ndarray) -> np.ndarray:
     return ((rows * _MIX).sum(axis=1, dtype="u8") + np.arange(BANDS, dtype="u8") * _WORD_STEP).view("i8")
 
 
+def _short_bands(sets: pd.Series) -> pd.Series:
+    """The upper halves of the codes of each set's bands."""
+    return pd.Series([(band_codes(np.asarray(codes).view("u8")) >> 32).astype("i4") for codes in sets], dtype=object)
+
+
 def _sketches(sets: pd.Series) -> pd.Series:
     """One bit of each value of a longer signature. Of two sets' bits as many
     agree as the sets are similar, and half of the rest."""
@@ -143,13 +148,17 @@ def _between_groups(met: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets that share a bucket but no group and whose ``sketch`` says
     that they may be similar enough. Sets of a bucket's largest group aren't
     compared with each other."""
-    of = lambda end: met.select("bucket", "main", *[F.col(c).alias(f"{end}_{c}") for c in ("set", "n_shingles", "component", "sketch")])
+    of = lambda end: met.select("bucket", "main", *[F.col(c).alias(f"{end}_{c}") for c in ("set", "n_shingles", "component", "sketch", "bands")])
     near = 100 * F.least("src_n_shingles", "dst_n_shingles") >= percent * F.greatest("src_n_shingles", "dst_n_shingles")
     once = (F.col("dst_component") == F.col("main")) | (F.col("src_set") < F.col("dst_set"))
     bits = sum((F.bit_count(F.col("src_sketch")[n].bitwiseXOR(F.col("dst_sketch")[n])) for n in range(SKETCH // 64)), F.lit(0))
+    # Of all buckets that two sets share, the first one yields the pair. Half a
+    # code names a wrong bucket once in 100 million pairs.
+    first = F.coalesce(*[F.when(F.col("src_bands")[n] == F.col("dst_bands")[n], F.col("src_bands")[n]) for n in range(BANDS)])
+    once &= F.shiftright("bucket", 32).cast("int") == first
     other = of("src").where("src_component != main").join(of("dst").drop("main"), "bucket")
     apart = other.where((F.col("src_component") != F.col("dst_component")) & once & near & (bits <= _most_bits(percent)))
-    return apart.select(F.col("src_set").alias("src"), F.col("dst_set").alias("dst")).distinct()
+    return apart.select(F.col("src_set").alias("src"), F.col("dst_set").alias("dst"))
 
 
 def _largest_groups(met: DataFrame) -> DataFrame:
@@ -191,7 +200,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # What is left: sets of one bucket whose groups nothing has linked yet.
     apart = _grouped(met.select("bucket", "set", "n_shingles"), links)
     apart = saved(apart.join(_largest_groups(apart), "bucket"))
-    sketches = sets.join(apart.select("set").distinct(), "set").select("set", F.pandas_udf(_sketches, "array<long>")("codes").alias("sketch"))
+    sketches = sets.join(apart.select("set").distinct(), "set").select(
+        "set", F.pandas_udf(_sketches, "array<long>")("codes").alias("sketch"), F.pandas_udf(_short_bands, "array<int>")("codes").alias("bands")
+    )
     links = links.unionByName(_links(_between_groups(apart.join(sketches, "set"), percent), sets, percent))
 
     named = _grouped(distinct.select("set", "least"), links)

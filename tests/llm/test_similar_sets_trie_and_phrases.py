@@ -70,9 +70,11 @@ def test_similar_sets(spark, families):
 
 def test_groups_that_only_later_comparisons_join(spark):
     """Sets 1 and 4 aren't like the rest of their bucket; 5 has another sketch."""
-    rows = [(1, s, 10, c, 2, [-(s == 5)] * 32) for s, c in [(1, 1), (2, 2), (3, 2), (4, 4), (5, 5)]]
-    met = spark.createDataFrame(rows, "bucket long, set long, n_shingles long, component long, main long, sketch array<long>")
-    assert {tuple(sorted(p)) for p in minmax._between_groups(met, 85).collect()} == {(1, 2), (1, 3), (1, 4), (2, 4), (3, 4)}
+    sets = [(1, 1), (2, 2), (3, 2), (4, 4), (5, 5)]
+    rows = [(b << 32, s, 10, c, 2, [-(s == 5)] * 32, [s] * 30 + [-7, 9]) for b in (-7, 9) for s, c in sets]
+    met = spark.createDataFrame(rows, "bucket long, set long, n_shingles long, component long, main long, sketch array<long>, bands array<int>")
+    # They share two buckets, but each pair is made once.
+    assert sorted(tuple(sorted(p)) for p in minmax._between_groups(met, 85).collect()) == [(1, 2), (1, 3), (1, 4), (2, 4), (3, 4)]
 
 
 def test_sketches_are_close_where_sets_are():
