@@ -230,6 +230,13 @@ def of_worker(kind: type, file: str):
     return kept[key]
 
 
+def free_encoders() -> None:
+    """Lets go of all encoders and decoders of this Python worker, and of the
+    words they know. Tasks that need much memory for something else begin so."""
+    if "_corpusweave_bpe" in sys.modules:
+        sys.modules["_corpusweave_bpe"].__dict__.clear()
+
+
 def read_file(tokenizer_path: str) -> str:
     """A tokenizer file, read where the query is written and sent to the tasks."""
     with open(tokenizer_path, encoding="utf-8") as file:

@@ -23,6 +23,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corpusweave.llm.bpe import free_encoders
+
 WINDOW = 13
 #: Bytes of test phrases in a block, and words in a shard's index.
 BLOCK_BYTES = 8 << 20
@@ -212,6 +214,7 @@ def find_passages(
 
         @F.pandas_udf("n_words long, starts array<int>, ends array<int>, items array<string>")
         def search(texts: pd.Series) -> pd.DataFrame:
+            free_encoders()
             rows = [(len(t), *found) for shard in _shards(texts) for t, found in zip(shard, wanted.search(shard))]
             return pd.DataFrame(rows, columns=["n_words", "starts", "ends", "items"])
 
