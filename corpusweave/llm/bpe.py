@@ -183,8 +183,8 @@ class TextEncoder:
         forget_rare(self.words, KEPT)
         # Words never reach over a space or line break.
         split = [t.replace("\n", " ").split(" ") for t in texts]
-        new = {c: self._split(c) for c in set().union(*split) - self.chunks.keys()}
-        unseen = {w for words in new.values() for w in words if type(w) is str} - self.words.keys()
+        new = {c: self._split(c) for c in set().union(*split).difference(self.chunks)}
+        unseen = {w for words in new.values() for w in words if type(w) is str}.difference(self.words)
         self.words.update((w, np.array(ids, "<u4").tobytes()) for w, ids in self.trie.encode(unseen))
         word = self.words
         for chunk, words in new.items():

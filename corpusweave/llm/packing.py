@@ -199,14 +199,15 @@ class LibraryEncoder:
         self.library = Tokenizer.from_str(file)
         self.kept: dict[str, bytes] = {}
         special = [re.escape(t.content) for t in self.library.get_added_tokens_decoder().values()]
-        self.runs = re.compile("|".join([r"\s[ \n](?!\S)|[\W_][.,]|\0", *special]))
+        # Apart from each other, as a pattern of several kinds is tried at every character.
+        self.runs = [re.compile(p) for p in (r"\s[ \n](?!\S)", r"[.,](?<=[\W_][.,])", "|".join([r"\0", *special]))]
         # A byte-level vocabulary writes each byte as one character.
         vocab = self.library.get_vocab(with_added_tokens=True)
         self.sizes = np.zeros(max(vocab.values(), default=0) + 1, "i8")
         self.sizes[list(vocab.values())] = [*map(len, vocab)]
 
     def _pieces(self, text: str) -> list[str]:
-        if self.runs.search(text):
+        if any(run.search(text) for run in self.runs):
             return [text]
         for start in " \n.,":
             text = text.replace(start, "\0" + start)
@@ -235,7 +236,7 @@ class LibraryEncoder:
     def _encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         forget_rare(self.kept, KEPT)
         cut = [self._pieces(t) for t in texts]
-        self._learn(set().union(*cut) - self.kept.keys())
+        self._learn(set().union(*cut).difference(self.kept))
         for pieces in cut:
             yield np.frombuffer(b"".join(map(self.kept.__getitem__, pieces)), "<u4")
 
