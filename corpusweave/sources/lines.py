@@ -167,6 +167,11 @@ def parse_idf_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def utc_day(timestamp: str) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(timestamp) / F.lit(86_400_000_000)).cast("int"))
+
+
 def valid(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNull()).drop("reason")
 
