@@ -7,14 +7,15 @@ search narrows the range of suffixes that start with a test phrase, one word
 at a time from its end. Occurrences are located by walking back to the nearest
 suffix whose position was kept, and overlapping ones merge into spans.
 
-The test phrases are a query set that streams against all documents. They go
-to the tasks in blocks of bounded size, so neither a large benchmark nor a
-large corpus has to fit anywhere. Stretches of text that can't hold any phrase,
-as they lack its words, are left out of a shard's index.
+The test phrases are a query set that streams against all documents. They are
+read and searched one block of bounded size after the other, and what one block
+found is saved before the next is read. So neither a large benchmark nor a large
+corpus has to fit anywhere.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from itertools import repeat
 
@@ -24,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpusweave.llm.bpe import free_encoders
+from corpusweave.session import saved
 
 WINDOW = 13
 #: Bytes of test phrases in a block, and words in a shard's index.
@@ -47,17 +49,20 @@ class FMIndex:
 
     def __init__(self, symbols: np.ndarray):
         text = np.append(symbols, 0).astype("i8")
-        n, rank, step = len(text), text, 1
-        while True:  # prefix doubling: order by the first step, then 2 * step symbols
-            ahead = np.zeros(n, "i8")
-            ahead[:-step] = rank[step:] + 1
-            key = rank * (max(int(rank.max()), n) + 2) + ahead
-            order = np.argsort(key, kind="stable")
-            rank = np.empty(n, "i8")
-            rank[order] = np.concatenate(([0], np.cumsum(np.diff(key[order]) != 0)))
+        n, step = len(text), 1
+        # Prefix doubling: a suffix's rank is the place of the first one with the
+        # same beginning. Only those that share theirs are sorted again, by what
+        # follows it. None reaches the end, whose 0 occurs once.
+        order, rank = np.argsort(text), np.empty(n, "i8")
+        slots, key = np.arange(n), text[order]
+        while len(slots):
+            new = np.concatenate(([True], key[1:] != key[:-1]))
+            rank[order[slots]] = slots[np.maximum.accumulate(np.where(new, np.arange(len(slots)), 0))]
+            slots = slots[~(new & np.append(new[1:], True))]
+            key = rank[order[slots]] * n + rank[order[slots] + step] if len(slots) else key[:0]
+            again = np.argsort(key)
+            order[slots], key = order[slots][again], key[again]
             step *= 2
-            if rank[order[-1]] == n - 1 or step >= n:
-                break
         self.last = text[order - 1]
         self.before = np.concatenate(([0], np.cumsum(np.bincount(text))))
         kept = np.flatnonzero(order % KEEP_EVERY == 0)
@@ -82,8 +87,8 @@ class FMIndex:
 
     def find(self, phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Occurrences of phrases of one length (one in a row) as the phrase's
-        row and the place of its first symbol."""
-        known = np.flatnonzero((phrases < len(self.before) - 1).all(axis=1))
+        row and the place of its first symbol. The symbol 0 occurs nowhere."""
+        known = np.flatnonzero((phrases > 0).all(axis=1))
         low, high = np.zeros(len(known), "i8"), np.full(len(known), len(self.last), "i8")
         for column in reversed(range(phrases.shape[1])):
             symbol = phrases[known, column]
@@ -108,12 +113,13 @@ class Phrases:
     """A block of test phrases: their word windows, and whose they are."""
 
     def __init__(self, items: list[tuple[str | None, str | None]], window: int):
-        self.codes: dict[bytes, int] = {}
+        codes: dict[bytes, int] = {}
         owners: dict[tuple[int, ...], set[str | None]] = {}
         for item, text in items:
-            coded = [self.codes.setdefault(w, len(self.codes) + _GAP + 1) for w in words(text)]
+            coded = [codes.setdefault(w, len(codes)) for w in words(text)]
             for at in range(max(1, len(coded) - window + 1) if coded else 0):
                 owners.setdefault(tuple(coded[at : at + window]), set()).add(item)
+        self.words = list(codes)
         self.by_length: dict[int, tuple[np.ndarray, list[set[str | None]]]] = {}
         for size in sorted({len(w) for w in owners}):
             same = [w for w in owners if len(w) == size]
@@ -122,28 +128,19 @@ class Phrases:
     def search(self, texts: list[list[bytes]]) -> Iterator[tuple[list[int], list[int], list[str | None]]]:
         """For each text the merged spans of words (starts and ends) that any
         window covers, and the items found."""
-        coded = [np.fromiter(map(self.codes.get, t, repeat(0)), "i8", len(t)) for t in texts]
+        codes: defaultdict[bytes, int] = defaultdict(lambda: len(codes) + _GAP + 1)
         lengths = np.fromiter(map(len, texts), "i8", len(texts))
         first = np.concatenate(([0], np.cumsum(lengths + 1)))
-        # All texts, each with a word that no phrase has behind it.
-        line = np.zeros(first[-1], "i8")
-        for at, codes in zip(first, coded):
-            line[at : at + len(codes)] = codes
-        edges = np.flatnonzero(np.diff(np.concatenate(([0], line != 0, [0]))))
-        starts, ends = edges[::2], edges[1::2]
-        long = ends - starts >= min(self.by_length, default=1)
-        starts, sizes = starts[long], (ends - starts)[long]
+        # All texts, each with a symbol that no phrase has behind it.
+        line = np.full(first[-1], _GAP, "i8")
+        for at, text in zip(first, texts):
+            line[at : at + len(text)] = np.fromiter(map(codes.__getitem__, text), "i8", len(text))
         covered, items = np.zeros(len(line) + 1, "i8"), [set() for _ in texts]
-        if len(starts) and self.by_length:
-            # The stretches one behind another, each with a gap behind it.
-            origin = np.concatenate(([0], np.cumsum(sizes + 1)))
-            source = np.arange(origin[-1]) + np.repeat(starts - origin[:-1], sizes + 1)
-            symbols = line[np.minimum(source, len(line) - 1)]
-            symbols[origin[1:] - 1] = _GAP
-            index = FMIndex(symbols)
+        if self.by_length:
+            index = FMIndex(line)
+            here = np.fromiter(map(codes.get, self.words, repeat(0)), "i8", len(self.words))
             for size, (phrases, owners) in self.by_length.items():
-                row, place = index.find(phrases)
-                place = source[place]
+                row, place = index.find(here[phrases])
                 np.add.at(covered, place, 1)
                 np.add.at(covered, place + size, -1)
                 where = np.searchsorted(first, place, side="right") - 1
@@ -170,14 +167,16 @@ def _shards(texts: pd.Series) -> Iterator[list[list[bytes]]]:
 
 
 def _blocks(phrases: DataFrame) -> Iterator[list[tuple[str | None, str | None]]]:
-    block, size = [], 0
+    """The phrases in blocks of bounded size; one empty block if there are none."""
+    block, size, some = [], 0, False
     for row in phrases.toLocalIterator():
         block.append(tuple(row))
         size += len(row[1] or "")
         if size >= BLOCK_BYTES:
             yield block
-            block, size = [], 0
-    yield block
+            block, size, some = [], 0, True
+    if block or not some:
+        yield block
 
 
 def merged(starts: list[int], ends: list[int]) -> tuple[list[int], list[int]]:
@@ -224,19 +223,22 @@ def find_passages(
     def union(starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([merged(s, e) for s, e in zip(starts, ends)], columns=["starts", "ends"])
 
-    found = [searcher(b) for b in _blocks(phrases.select(F.col(phrase_id).cast("string"), phrase_text))]
-    names = [f"__found_{n}" for n in range(len(found))]
-    out = docs.withColumns(dict(zip(names, found)))
-    every = lambda field: F.flatten(F.array(*[F.col(n)[field] for n in names]))
-    if len(names) > 1:
-        out = out.withColumn("__found_all", union(every("starts"), every("ends")))
-    spans = F.col("__found_all" if len(names) > 1 else names[0])
+    out = None
+    for block in _blocks(phrases.select(F.col(phrase_id).cast("string"), phrase_text)):
+        if out is None:
+            out = docs.withColumn("__found", searcher(block))
+            continue
+        out = saved(out).withColumn("__next", searcher(block))
+        both = lambda field: F.concat(F.col("__found")[field], F.col("__next")[field])
+        out = out.withColumn("__spans", union(both("starts"), both("ends")))
+        found = F.struct("__found.n_words", "__spans.starts", "__spans.ends", F.array_distinct(both("items")).alias("items"))
+        out = out.withColumn("__found", found).drop("__next", "__spans")
     return out.withColumns({
-        "n_words": F.col(names[0])["n_words"],
-        "span_starts": spans["starts"],
-        "span_ends": spans["ends"],
-        "items": F.array_sort(F.array_distinct(every("items"))),
-    }).drop(*names, "__found_all")
+        "n_words": F.col("__found.n_words"),
+        "span_starts": F.col("__found.starts"),
+        "span_ends": F.col("__found.ends"),
+        "items": F.array_sort("__found.items"),
+    }).drop("__found")
 
 
 def judged(found: DataFrame) -> DataFrame:
