@@ -6,6 +6,7 @@ import itertools
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -199,6 +200,26 @@ def test_main_text_keeps_tables_and_nested_lists(around):
     assert html.main_text(page) == f"A title {long} Cell one Cell two {long} Outer Middle Inner"
 
 
+def test_main_text_keeps_what_a_class_only_resembles(monkeypatch):
+    # Made up: one word of these classes is also one of adverts and search forms.
+    story = "<p>One part, of a long text, goes on.</p>" * 9 + '<div class="share-price-table">Prices rose</div><p class="search-history">Old searches</p>'
+    readers = '<div class="comment-list"><p>I liked this story, really, all of it.</p></div><div class="adSlot">Buy!</div>'
+    for around in ("<article>%s</article>", "<div>%s</div>"):
+        page = PAGE % (around % (story + readers))
+        monkeypatch.setattr(html, "CONTENT", 0.12)
+        assert html.main_text(page) == " ".join(["One part, of a long text, goes on."] * 9 + ["Prices rose", "Old searches"])
+        monkeypatch.setattr(html, "CONTENT", 0)
+        assert "I liked this story" in html.main_text(page)
+
+
+@pytest.mark.parametrize("part", ["<div>x ", "<a ", "<title>", "<!--", "<a \"'", "<li><ul>x ", "</b><i>x "])
+def test_long_malformed_pages(part):
+    # Damaged on purpose: a million characters of tags that never end.
+    page, start = part * (1_000_000 // len(part)), time.process_time()
+    text = html.main_text(page)
+    assert text.count("x") == page.count("x") and time.process_time() - start < 20
+
+
 def test_pages_without_text(spark):
     pages = spark.createDataFrame([(None,), ("",), ("<p>",), (PAGE % "",), ("<a title='x",), ("plain",)], "html string")
     assert [r[0] for r in pages.select(html.main_text_column("html")).collect()][:4] == [""] * 4
