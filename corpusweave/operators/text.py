@@ -4,10 +4,8 @@ A *document* is one valid line, identified by ``(file, line_no)``; its
 ``doc_id`` is carried along but never used as a key, because two lines may
 share an id and must still be scored separately.
 
-The per-line operators group on the line key (plus the term). When their
-input comes from :func:`corpusweave.sources.lines.distinct_lines` it is
-already hash-partitioned on the line key, so these groupings and windows
-add no shuffle.
+The per-line operators work inside the row of a line, so they add no shuffle
+and need the memory of one line.
 """
 
 from __future__ import annotations
@@ -48,18 +46,52 @@ def distinct_terms(docs: DataFrame, text_col: str = "text", keys: list[str] | No
     return docs.select(*keys, F.explode(F.array_distinct(tokens_expr(text_col))).alias("term"))
 
 
+def counted_terms(docs: DataFrame, text_col: str = "text", keys: list[str] | None = None) -> DataFrame:
+    """``*keys, terms``: each document's distinct terms with their occurrences,
+    as an array of ``term, n``; NULL for a document without tokens.
+
+    A line is counted inside its row: in its sorted tokens each term is one run,
+    so nothing is gathered across rows and a task needs the memory of one line.
+    Rows that share any other key than the line's are one document; their texts
+    are brought together first."""
+    keys = DOC_KEY if keys is None else keys
+    words, ends = F.col("_words"), F.col("_ends")
+    tokens = tokens_expr(text_col)
+    if keys != DOC_KEY:
+        docs = docs.groupBy(*keys).agg(F.collect_list(text_col).alias("_texts"))
+        tokens = F.flatten(F.transform("_texts", tokens_expr))
+    placed = docs.select(*keys, F.sort_array(tokens).alias("_words"))
+    # Both arrays are named twice where they are used, which keeps Spark from
+    # working them out again for every token.
+    last = F.filter(F.sequence(F.lit(1), F.size(words)), lambda i: ~F.get(words, i - 1).eqNullSafe(F.get(words, i)))
+    runs = placed.select(*keys, "_words", F.when(F.size(words) > 0, last).alias("_ends"))
+    n = lambda end, i: (end - F.coalesce(F.get(ends, i - 1), F.lit(0))).cast("bigint")
+    term = lambda end, i: F.struct(F.get(words, end - 1).alias("term"), n(end, i).alias("n"))
+    return runs.select(*keys, F.transform(ends, term).alias("terms"))
+
+
 def term_counts(docs: DataFrame, text_col: str = "text", keys: list[str] | None = None) -> DataFrame:
     """Occurrences of each term in each document: ``*keys, term, n``."""
     keys = DOC_KEY if keys is None else keys
-    exploded = docs.select(*keys, F.explode(tokens_expr(text_col)).alias("term"))
-    return exploded.groupBy(*keys, "term").agg(F.count(F.lit(1)).alias("n"))
+    return _unfolded(counted_terms(docs, text_col, keys), keys)
 
 
 def max_term_count(counts: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Attaches the document's largest term count: ``*keys, term, n, max_n``."""
+    """Attaches the document's largest term count: ``*keys, term, n, max_n``.
+
+    ``counts`` is what :func:`counted_terms` returns, whose rows hold all counts
+    of a document, or what :func:`term_counts` does, which has to be sorted."""
     keys = DOC_KEY if keys is None else keys
-    w = Window.partitionBy(*keys)
-    return counts.withColumn("max_n", F.max("n").over(w))
+    if "terms" in counts.columns:
+        # In a step of its own: beside the unfolding it would run once per term.
+        return _unfolded(counts.select(*keys, "terms", F.array_max("terms.n").alias("max_n")), keys, "max_n")
+    return counts.withColumn("max_n", F.max("n").over(Window.partitionBy(*keys)))
+
+
+def _unfolded(counted: DataFrame, keys: list[str], *added: str) -> DataFrame:
+    """One row per term of documents that have one."""
+    each = counted.select(*keys, *added, F.explode_outer("terms").alias("_t")).where(F.col("_t").isNotNull())
+    return each.select(*keys, "_t.term", "_t.n", *added)
 
 
 def word_shingles(docs: DataFrame, k: int = 4, keys: list[str] | None = None) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpusweave.operators.joins import lookup
-from corpusweave.operators.text import DOC_KEY, max_term_count, term_counts
+from corpusweave.operators.text import DOC_KEY, counted_terms, max_term_count
 from corpusweave.functions.text import tokens as tokens_expr
 
 
@@ -40,7 +40,7 @@ def term_frequency(docs: DataFrame, text_col: str = "text", keys: list[str] | No
     """Augmented term frequency of each term in each document:
     ``term, *keys, tf``. Terms absent from a document get no row."""
     keys = DOC_KEY if keys is None else keys
-    counted = max_term_count(term_counts(docs, text_col, keys), keys)
+    counted = max_term_count(counted_terms(docs, text_col, keys), keys)
     return tf_from_counts(counted).select("term", *keys, "tf")
 
 

@@ -51,7 +51,7 @@ def term_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def max_term_count(spark: SparkSession, base: str) -> DataFrame:
-    return textops.max_term_count(textops.term_counts(documents(spark, base)))
+    return textops.max_term_count(textops.counted_terms(documents(spark, base)))
 
 
 def term_frequency(spark: SparkSession, base: str) -> DataFrame:
