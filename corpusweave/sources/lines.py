@@ -86,9 +86,10 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per ``(file, line_no)``.
 
     Rows sharing the key are copies, so any one of them stands for the line.
-    This is a sort aggregate on the key, before and after one shuffle.
+    Rows are dealt out by the key first: a task that reads a large file would
+    otherwise sort all of its lines in memory, only to find few copies.
     """
-    return lines.dropDuplicates(LINE_KEY)
+    return lines.repartition(*LINE_KEY).dropDuplicates(LINE_KEY)
 
 
 def _clean(line: Column) -> Column:

@@ -8,6 +8,7 @@ import pytest
 from corpusweave.functions.hashing import HashFamily
 from corpusweave.operators import overlap
 from corpusweave.plans import similarity
+from corpusweave.sources.lines import distinct_lines
 
 
 @pytest.mark.parametrize("matches", [1, 7, 1 << 20])
@@ -47,3 +48,11 @@ def test_estimates_come_with_the_pairs(spark):
     for r in rows:
         a, b = signed[r.key_a.line_no], signed[r.key_b.line_no]
         assert r.estimate == sum(x == y for x, y in zip(a, b)) / 30
+
+
+def test_lines_are_not_sorted_before_they_are_dealt_out(spark):
+    rows = spark.createDataFrame([("f", 1, "a"), ("f", 1, "a"), ("f", 2, "a")], "file string, line_no long, line string")
+    once = distinct_lines(rows)
+    assert sorted(map(tuple, once.collect())) == [("f", 1, "a"), ("f", 2, "a")]
+    plan = once._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert "Aggregate" not in plan.split("Exchange")[-1]
