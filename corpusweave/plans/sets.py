@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from corpusweave.functions.hashing import HashFamily
 from corpusweave.operators import lsh
 from corpusweave.operators import similarity as sim
+from corpusweave.operators.joins import lookup
+from corpusweave.operators.overlap import overlapping
 from corpusweave.plans import tables
 
 MATRIX_SETS = [f"s{j}" for j in range(1, 9)]
@@ -62,10 +64,19 @@ def set_signatures(spark: SparkSession, base: str) -> DataFrame:
 
 
 def set_minhash_error(spark: SparkSession, base: str) -> DataFrame:
-    pairs = sim.jaccard_pairs(set_elements(spark, base)).select("key_a", "key_b", "jaccard")
-    sigs = set_signatures_of(spark, base, FULL_SIGNATURE)
-    err = sim.minhash_error(pairs, sigs, "set_id")
-    return err.select(F.col("key_a").alias("id_a"), F.col("key_b").alias("id_b"), "jaccard", "estimate", "error")
+    """Signatures are compared where the shared elements of two sets are counted,
+    so they travel with the sets and not with each pair. A task holds the shared
+    elements of whole sets."""
+    elements = set_elements(spark, base).where(F.col("set_id").isNotNull())
+    holders = elements.groupBy("element").agg(F.count("*").alias("n_sets"))
+    shared = F.collect_list(F.when(F.col("n_sets") > 1, F.col("element"))).alias("shared")
+    sets = lookup(elements, holders, "element", "n_sets").groupBy("set_id").agg(F.count("*").alias("n"), shared)
+    signed = sets.where(F.size("shared") > 0).join(set_signatures_of(spark, base, FULL_SIGNATURE), "set_id")
+    pairs = overlapping(signed.select(
+        F.col("set_id").alias("id"), F.array("set_id").alias("keys"), "n", "shared", F.col("signature").cast("array<int>").alias("signature")
+    ))
+    error = (F.col("estimate") - F.col("jaccard")).alias("error")
+    return pairs.select(F.col("key_a").alias("id_a"), F.col("key_b").alias("id_b"), "jaccard", "estimate", error)
 
 
 def set_lsh_similar_pairs(spark: SparkSession, base: str, r: int = 3, b: int = 10) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 
 from corpusweave.functions.hashing import HashFamily
 from corpusweave.operators import overlap
-from corpusweave.plans import similarity
+from corpusweave.plans import sets, similarity
 from corpusweave.sources.lines import distinct_lines
 
 
@@ -50,6 +50,23 @@ def test_estimates_come_with_the_pairs(spark):
         assert r.estimate == sum(x == y for x, y in zip(a, b)) / 30
 
 
+def test_signatures_of_long_form_sets_are_not_joined_to_each_pair(spark, tmp_path):
+    held = {n: {n % 7, 10 + n % 3, 100 + n} for n in range(40)} | {50: {999}}
+    rows = [(k, e) for k, elements in held.items() for e in elements] * 2 + [(60, None), (None, 10)]
+    spark.createDataFrame(rows, "set_id long, element long").write.parquet(f"{tmp_path}/set_members.parquet")
+    family = [(i, 2 * i + 1, 7 * i, 1009) for i in range(256)]
+    spark.createDataFrame(family, "hash_id long, a long, b long, m long").write.parquet(f"{tmp_path}/hash_family.parquet")
+    found = sets.set_minhash_error(spark, str(tmp_path))
+    signed = {k: [min((a * x + b) % m for x in e) for _, a, b, m in family] for k, e in held.items()}
+    want = {}
+    for a, b in itertools.combinations(held, 2):
+        if held[a] & held[b]:
+            jaccard, estimate = len(held[a] & held[b]) / len(held[a] | held[b]), sum(map(int.__eq__, signed[a], signed[b])) / 256
+            want[a, b] = (jaccard, estimate, estimate - jaccard)
+    assert {(r.id_a, r.id_b): (r.jaccard, r.estimate, r.error) for r in found.collect()} == want
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString().split("Exchange")[0]
+
+
 def test_lines_are_not_sorted_before_they_are_dealt_out(spark):
     rows = spark.createDataFrame([("f", 1, "a"), ("f", 1, "a"), ("f", 2, "a")], "file string, line_no long, line string")
     once = distinct_lines(rows)
