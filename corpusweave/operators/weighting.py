@@ -157,7 +157,8 @@ def tfidf_matrix(docs: DataFrame, text_col: str = "text", keys: list[str] | None
     tf = term_frequency(docs, text_col, keys)
     # A term has as many TF rows as documents.
     idf = inverse_document_frequency(docs, None, text_col).select("term", "idf", "df")
-    return lookup(tf, idf, "term", "df").select(*keys, "term", "tf", "idf", (F.col("tf") * F.col("idf")).alias("tfidf"))
+    # There are far fewer terms than TF rows: hashed, they spare a sort of all rows.
+    return lookup(tf, idf.hint("shuffle_hash"), "term", "df").select(*keys, "term", "tf", "idf", (F.col("tf") * F.col("idf")).alias("tfidf"))
 
 
 def keywords(docs: DataFrame, k: int = 10, text_col: str = "text", keys: list[str] | None = None) -> DataFrame:

@@ -107,3 +107,14 @@ def test_idf_from_tf_counts_each_document_once(spark):
     assert got == {"a": (2, round(math.log(3 / 2), 9)), "": (1, round(math.log(3), 9))}
     with pytest.raises(ValueError):
         wt.idf_from_tf(tf, 0)
+
+
+def test_weights_are_not_sorted_to_find_their_terms(spark):
+    docs = spark.createDataFrame([("f", n, n, f"same words {n}") for n in range(9)], "file string, line_no long, doc_id long, text string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = wt.tfidf_matrix(docs)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "Join" in plan and "Sort [" not in plan
