@@ -30,7 +30,7 @@ from corpusweave.session import saved
 WINDOW = 13
 #: Bytes of test phrases in a block, and words in a shard's index.
 BLOCK_BYTES = 8 << 20
-SHARD_WORDS = 1 << 19
+SHARD_WORDS = 1 << 18
 #: Every suffix at a multiple of this position keeps its position.
 KEEP_EVERY = 16
 _GAP = 1

@@ -7,10 +7,12 @@ import os
 import random
 import re
 import time
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -353,3 +355,17 @@ def test_text_in_pieces_gets_the_tokens_of_whole_text():
     texts = ["".join(three) for three in itertools.product(parts, repeat=3)]
     whole = [encoder.library.encode(t, add_special_tokens=False).ids for t in texts]
     assert [ids.tolist() for ids in encoder(texts)] == whole
+
+
+def test_searching_many_texts_needs_little_memory():
+    texts = pd.Series([" ".join(f"w{(n * i) % 5003}" for i in range(1000)) for n in range(1, 601)])
+    wanted = decontaminate.Phrases([("a", "w1 w2 w3")], 13)
+    shards = decontaminate._shards(texts)
+    tracemalloc.start()
+    try:
+        found = [items for shard in shards for _, _, items in wanted.search(shard)]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert [n for n, items in enumerate(found) if items] == [0]
+    assert peak < 70 << 20, peak
