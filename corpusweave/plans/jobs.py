@@ -24,16 +24,12 @@ from corpusweave.sources import lines as src
 INDEX_SHARDS = 3
 
 
-def _parsed_documents(spark: SparkSession, doc_lines_path: str) -> DataFrame:
-    return src.parse_document_lines(src.distinct_lines(src.read_doc_lines(spark, doc_lines_path)))
-
-
 # -- document lines ----------------------------------------------------------------
 
 
 def run_term_frequency(spark: SparkSession, doc_lines_path: str, output_path: str) -> DataFrame:
     """TF table of every valid line; ``term<TAB>doc_id<TAB>tf`` lines."""
-    parsed = _parsed_documents(spark, doc_lines_path)
+    parsed = src.parsed_documents(spark, doc_lines_path)
     tf = wt.term_frequency(src.valid(parsed)).select("term", "doc_id", "file", "line_no", "tf")
     publish(spark, output_path, tf, ["term", "doc_id", "tf"], quarantine=src.rejects(parsed))
     return read_table(spark, output_path)
@@ -43,7 +39,7 @@ def run_inverse_document_frequency(
     spark: SparkSession, doc_lines_path: str, output_path: str, total_documents: int | None = None
 ) -> DataFrame:
     """``term<TAB>idf`` lines in 3 part files, each sorted by term."""
-    parsed = _parsed_documents(spark, doc_lines_path)
+    parsed = src.parsed_documents(spark, doc_lines_path)
     idf = wt.inverse_document_frequency(src.valid(parsed), total_documents)
     publish(
         spark, output_path, idf, ["term", "idf"], shards=INDEX_SHARDS, shard_key=["term"], sort_within=["term"],
@@ -57,7 +53,7 @@ def run_tfidf_index(
 ) -> DataFrame:
     """The ranked inverted index; ``term<TAB>doc_id<TAB>tfidf`` lines in 3
     files, each term in one file, sorted by term then rank."""
-    parsed = _parsed_documents(spark, doc_lines_path)
+    parsed = src.parsed_documents(spark, doc_lines_path)
     docs = src.valid(parsed)
     idf = wt.inverse_document_frequency(docs, total_documents).select("term", "idf")
     ranked = wt.top_docs_per_term(wt.term_frequency(docs), k)
@@ -75,7 +71,7 @@ def run_export_documents(spark: SparkSession, doc_lines_path: str, output_path:
     A line whose text is empty or ends in a carriage return gets a spare third
     field, ``x``. Readers ignore it; without it they would reject the line or
     drop the carriage return."""
-    parsed = _parsed_documents(spark, doc_lines_path)
+    parsed = src.parsed_documents(spark, doc_lines_path)
     spare = F.when((F.col("text") == "") | F.col("text").endswith("\r"), "\tx").otherwise("")
     value = F.concat(F.col("doc_id").cast("string"), F.lit("\t"), F.col("text"), spare)
     docs = src.valid(parsed).select("file", "line_no", value.alias("value"))
@@ -85,12 +81,12 @@ def run_export_documents(spark: SparkSession, doc_lines_path: str, output_path:
 
 def run_doc_line_rejects(spark: SparkSession, doc_lines_path: str, output_path: str) -> DataFrame:
     """The quarantine table of the document jobs."""
-    publish(spark, output_path, src.rejects(_parsed_documents(spark, doc_lines_path)))
+    publish(spark, output_path, src.rejects(src.parsed_documents(spark, doc_lines_path)))
     return read_table(spark, output_path)
 
 
 def run_shingle_sets(spark: SparkSession, doc_lines_path: str, output_path: str, k: int = 4) -> DataFrame:
-    parsed = _parsed_documents(spark, doc_lines_path)
+    parsed = src.parsed_documents(spark, doc_lines_path)
     shingles = textops.word_shingles(src.valid(parsed), k)
     publish(spark, output_path, shingles, quarantine=src.rejects(parsed))
     return read_table(spark, output_path)
@@ -98,7 +94,7 @@ def run_shingle_sets(spark: SparkSession, doc_lines_path: str, output_path: str,
 
 def run_minhash_signatures(spark: SparkSession, doc_lines_path: str, hash_family_path: str, output_path: str,
                            n_functions: int = simplans.SIGNATURE_SIZE) -> DataFrame:
-    parsed = _parsed_documents(spark, doc_lines_path)
+    parsed = src.parsed_documents(spark, doc_lines_path)
     family = simplans.HashFamily.from_table(spark.read.parquet(hash_family_path), n_functions)
     sigs = simplans.line_signatures(simplans.line_shingle_sets(src.valid(parsed)), family)
     out = sigs.select("key.file", "key.line_no", "key.doc_id", "signature")
@@ -108,7 +104,7 @@ def run_minhash_signatures(spark: SparkSession, doc_lines_path: str, hash_family
 
 def run_similar_documents(spark: SparkSession, doc_lines_path: str, hash_family_path: str,
                           output_path: str) -> DataFrame:
-    parsed = _parsed_documents(spark, doc_lines_path)
+    parsed = src.parsed_documents(spark, doc_lines_path)
     r, b = simplans.ROWS_PER_BAND, simplans.BANDS
     family = simplans.HashFamily.from_table(spark.read.parquet(hash_family_path), r * b)
     pairs = simplans.similar_pairs(simplans.distinct_sets(src.valid(parsed)), family, r, b)

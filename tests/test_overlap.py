@@ -8,6 +8,7 @@ import pytest
 from corpusweave.functions.hashing import HashFamily
 from corpusweave.operators import overlap
 from corpusweave.plans import sets, similarity
+from corpusweave.sources import lines
 from corpusweave.sources.lines import distinct_lines
 
 
@@ -73,3 +74,14 @@ def test_lines_are_not_sorted_before_they_are_dealt_out(spark):
     assert sorted(map(tuple, once.collect())) == [("f", 1, "a"), ("f", 2, "a")]
     plan = once._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
     assert "Aggregate" not in plan.split("Exchange")[-1]
+
+
+def test_more_lines_make_more_tasks_not_larger_ones(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "doc_lines.parquet")
+    rows = [("f", n, f"{n}\tword {n}", None) for n in range(500)]
+    spark.createDataFrame(rows, lines.DOC_LINES_SCHEMA).write.parquet(path)
+    assert lines.parts_of(spark, path) is None
+    monkeypatch.setattr(lines, "PART_BYTES", 500)
+    docs = lines.documents(spark, path)
+    assert docs.rdd.getNumPartitions() == lines.parts_of(spark, path) > 8
+    assert sorted(r.doc_id for r in docs.collect()) == list(range(500))
