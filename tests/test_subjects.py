@@ -39,9 +39,13 @@ def test_keywords(spark):
     for key, c in counts.items():
         scores = [((0.5 + 0.5 * n / max(c.values())) * math.log(len(texts) / df[t]), t) for t, n in c.items()]
         want |= {(key, rank): (t, s) for rank, (s, t) in enumerate(sorted(scores, key=lambda x: (-x[0], x[1]))[:10], 1)}
-    got = {(r.key, r.rank): (r.term, r.tfidf) for r in keywords(spark.createDataFrame(list(texts.items()), "key long, text string"), keys=["key"]).collect()}
-    assert got.keys() == want.keys()
-    assert all(got[k][0] == want[k][0] and math.isclose(got[k][1], want[k][1], abs_tol=1e-12) for k in want)
+    docs = spark.createDataFrame(list(texts.items()), "key long, text string")
+    for parts in (None, 11):
+        found = keywords(docs, keys=["key"], parts=parts)
+        got = {(r.key, r.rank): (r.term, r.tfidf) for r in found.collect()}
+        assert got.keys() == want.keys()
+        assert all(got[k][0] == want[k][0] and math.isclose(got[k][1], want[k][1], abs_tol=1e-12) for k in want)
+    assert found.rdd.getNumPartitions() == 11
 
 
 def test_phrases(spark):
