@@ -26,6 +26,10 @@ from pyspark.sql import types as T
 # Modulus of the element codes: the Mersenne prime 2^31 - 1.
 ELEMENT_MODULUS = 2147483647
 _LIMIT = 2**31
+# Functions that a batch of rows is hashed with in one go, and partial signatures
+# that are merged in one go: both bound the memory of a Python worker.
+AT_ONCE = 16
+MERGED = 1000
 
 
 def _col(c: Column | str) -> Column:
@@ -158,25 +162,27 @@ def minhash_of(codes: Column | str, family: HashFamily) -> Column:
     return signature(_col(codes))
 
 
-def _least_of_keys(keys: pd.Series, values: np.ndarray) -> tuple[pd.Series, np.ndarray]:
-    """Each key once, and the least of its rows of ``values`` in every column."""
+def _least_of_keys(keys: pd.Series, values: Iterable[np.ndarray]) -> pd.DataFrame:
+    """``key, signature``: each key once, with the least of its rows in every
+    column of ``values``, which come a few columns at a time."""
     numbers, names = pd.factorize(keys)
     order = np.argsort(numbers, kind="stable")
     starts = np.searchsorted(numbers[order], np.arange(len(names)))
-    return pd.Series(names), np.minimum.reduceat(values[order], starts, axis=0)
+    least = np.hstack([np.minimum.reduceat(some[order], starts, axis=0) for some in values])
+    return pd.DataFrame({"key": names, "signature": list(least)})
 
 
 def partial_signatures(family: HashFamily) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     """What makes batches of ``key, code`` into ``key, signature``, each key
     once for a batch."""
     a, b, m = (np.array(v, dtype=np.int64) for v in (family.a, family.b, family.m))
+    some = [slice(i, i + AT_ONCE) for i in range(0, len(family), AT_ONCE)]
 
     def reduce(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             if len(rows):
                 codes = rows["code"].to_numpy(dtype=np.int64)[:, None]
-                keys, least = _least_of_keys(rows["key"], np.mod(a * np.mod(codes, m) + b, m))
-                yield pd.DataFrame({"key": keys, "signature": list(least)})
+                yield _least_of_keys(rows["key"], (np.mod(a[s] * np.mod(codes, m[s]) + b[s], m[s]) for s in some))
 
     return reduce
 
@@ -184,15 +190,12 @@ def partial_signatures(family: HashFamily) -> Callable[[Iterator[pd.DataFrame]],
 def merge_signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """One signature per key from partial ones, whose keys stand together."""
     last = None
-    for rows in batches:
-        if not len(rows):
-            continue
+    for rows in (batch.iloc[i : i + MERGED] for batch in batches for i in range(0, len(batch), MERGED)):
         if last is not None:
             rows = pd.concat([last, rows], ignore_index=True)
-        keys, least = _least_of_keys(rows["key"], np.stack(rows["signature"].to_list()))
-        found = pd.DataFrame({"key": keys, "signature": list(least)})
-        # The last key may go on in the next batch.
-        last = found.iloc[-1:]
+        found = _least_of_keys(rows["key"], [np.stack(rows["signature"].to_list())])
+        # The last key may go on in the next rows.
+        last = found.iloc[-1:].copy()
         yield found.iloc[:-1]
     if last is not None:
         yield last
